@@ -1,0 +1,88 @@
+"""Exact per-request top-k over items that pass per-request filters, by prefix probing.
+
+Some requests constrain products only by exclusions (grades, allergens, diets) or by a
+very common attribute, so their candidates are a large share of the catalogue.  Rather
+than pairing each request with every product, items are split into groups (for example
+grade x country tag x salt), and each group is cut to its first ``depth`` items in the
+answer order.  A request joins only the prefixes of the groups it may draw from,
+applies its filters and keeps its top k.  The answer is exact once, for every cut group
+the request joined, its k-th row sorts no later than the group's last kept item;
+requests not yet settled are probed again with a deeper prefix.  Work per round is
+bounded by requests x groups x depth, independent of catalogue size.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from pantry.operators.topk import top_k
+
+SALTS = 8
+# Largest count of unsettled request keys sent to every task as a broadcast.
+BROADCAST_KEYS = 1_000_000
+
+
+def salt_of(code: Column, salts: int = SALTS) -> Column:
+    return F.pmod(F.xxhash64(code), F.lit(salts)).cast("int")
+
+
+def salt_values(salts: int = SALTS) -> Column:
+    return F.sequence(F.lit(0), F.lit(salts - 1))
+
+
+def probe_top_k(requests: DataFrame, items: DataFrame, *, req_keys: Sequence[str],
+                group_keys: Sequence[str], order_key: Column, keep: Column | None,
+                k_col: str, k_max: int, start_depth: int | None = None,
+                max_rounds: int = 12) -> DataFrame:
+    """Top ``k_col`` items per request, ordered by the ascending struct ``order_key``.
+
+    ``requests`` holds one row per (request, group it may draw from) with ``req_keys``,
+    ``group_keys``, ``k_col`` and the filter parameters ``keep`` reads.  ``items`` holds
+    ``group_keys``, ``code`` and the columns ``order_key`` and ``keep`` read.  ``order_key``
+    must be unique per item (end it with the code).  Output: request columns, item
+    columns, ``rank``.
+    """
+    req_keys, group_keys = list(req_keys), list(group_keys)
+    items = items.withColumn("_okey", order_key)
+    sizes = items.groupBy(*group_keys).agg(F.count(F.lit(1)).alias("_gsize"))
+    depth = start_depth or max(4 * k_max, 32)
+    pending = requests
+    done: list[DataFrame] = []
+    for _ in range(max_rounds):
+        w = Window.partitionBy(*group_keys).orderBy("_okey")
+        prefix = items.withColumn("_pos", F.row_number().over(w)).where(
+            F.col("_pos") <= F.lit(depth))
+        cand = pending.join(prefix, group_keys)
+        if keep is not None:
+            cand = cand.where(keep)
+        cand = cand.dropDuplicates(req_keys + ["code"])
+        ranked = top_k(cand, req_keys, [F.col("_okey")], F.col(k_col), k_max)
+        cut = (prefix.where(F.col("_pos") == F.lit(depth)).select(*group_keys, "_okey")
+               .join(sizes.where(F.col("_gsize") > F.lit(depth)), group_keys)
+               .select(*group_keys, F.col("_okey").alias("_bound")))
+        bounds = (pending.select(*req_keys, *group_keys, k_col).join(cut, group_keys)
+                  .groupBy(*req_keys).agg(F.min("_bound").alias("_bound"),
+                                          F.first(k_col).alias("_k")))
+        kth = (ranked.where(F.col("rank") == F.col(k_col))
+               .select(*req_keys, F.col("_okey").alias("_kth")))
+        unsettled = (bounds.join(kth, req_keys, "left")
+                     .where(F.col("_kth").isNull() | (F.col("_kth") > F.col("_bound")))
+                     .select(*req_keys))
+        unsettled = unsettled.cache()
+        n_unsettled = unsettled.count()
+        if n_unsettled == 0:
+            done.append(ranked)
+            break
+        done.append(ranked.join(unsettled, req_keys, "left_anti"))
+        keys = F.broadcast(unsettled) if n_unsettled <= BROADCAST_KEYS else unsettled
+        pending = pending.join(keys, req_keys, "left_semi")
+        depth *= 8
+    else:
+        raise RuntimeError("prefix probing did not settle; raise max_rounds")
+    out = done[0]
+    for d in done[1:]:
+        out = out.unionByName(d)
+    return out.drop("_okey", "_pos")
