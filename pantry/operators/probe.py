@@ -48,7 +48,7 @@ def probe_top_k(requests: DataFrame, items: DataFrame, *, req_keys: Sequence[str
     req_keys, group_keys = list(req_keys), list(group_keys)
     items = items.withColumn("_okey", order_key)
     sizes = items.groupBy(*group_keys).agg(F.count(F.lit(1)).alias("_gsize"))
-    depth = start_depth or max(4 * k_max, 32)
+    depth = start_depth or max(k_max, 1)
     pending = requests
     done: list[DataFrame] = []
     for _ in range(max_rounds):
