@@ -59,7 +59,8 @@ def probe_top_k(requests: DataFrame, items: DataFrame, *, req_keys: Sequence[str
         if keep is not None:
             cand = cand.where(keep)
         cand = cand.dropDuplicates(req_keys + ["code"])
-        ranked = top_k(cand, req_keys, [F.col("_okey")], F.col(k_col), k_max)
+        # at most k rows per request: cached so the settle check and the answer share it
+        ranked = top_k(cand, req_keys, [F.col("_okey")], F.col(k_col), k_max).cache()
         cut = (prefix.where(F.col("_pos") == F.lit(depth)).select(*group_keys, "_okey")
                .join(sizes.where(F.col("_gsize") > F.lit(depth)), group_keys)
                .select(*group_keys, F.col("_okey").alias("_bound")))
