@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pantry.operators.topk import top_k
+from pantry.session import ensure_checkpoint_dir
 
 SALTS = 8
 # Largest count of unsettled request keys sent to every task as a broadcast.
@@ -46,6 +47,7 @@ def probe_top_k(requests: DataFrame, items: DataFrame, *, req_keys: Sequence[str
     columns, ``rank``.
     """
     req_keys, group_keys = list(req_keys), list(group_keys)
+    ensure_checkpoint_dir(requests.sparkSession)
     items = items.withColumn("_okey", order_key)
     sizes = items.groupBy(*group_keys).agg(F.count(F.lit(1)).alias("_gsize"))
     depth = start_depth or max(k_max, 1)
@@ -59,8 +61,9 @@ def probe_top_k(requests: DataFrame, items: DataFrame, *, req_keys: Sequence[str
         if keep is not None:
             cand = cand.where(keep)
         cand = cand.dropDuplicates(req_keys + ["code"])
-        # at most k rows per request: cached so the settle check and the answer share it
-        ranked = top_k(cand, req_keys, [F.col("_okey")], F.col(k_col), k_max).cache()
+        # at most k rows per request; checkpointed so the settle check and the answer
+        # share it and later rounds do not carry this round's plan
+        ranked = top_k(cand, req_keys, [F.col("_okey")], F.col(k_col), k_max).checkpoint()
         cut = (prefix.where(F.col("_pos") == F.lit(depth)).select(*group_keys, "_okey")
                .join(sizes.where(F.col("_gsize") > F.lit(depth)), group_keys)
                .select(*group_keys, F.col("_okey").alias("_bound")))
@@ -72,7 +75,7 @@ def probe_top_k(requests: DataFrame, items: DataFrame, *, req_keys: Sequence[str
         unsettled = (bounds.join(kth, req_keys, "left")
                      .where(F.col("_kth").isNull() | (F.col("_kth") > F.col("_bound")))
                      .select(*req_keys))
-        unsettled = unsettled.cache()
+        unsettled = unsettled.checkpoint()
         n_unsettled = unsettled.count()
         if n_unsettled == 0:
             done.append(ranked)
