@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pantry.llm.bpe import encode_and_decode
 from pantry.llm.decontamination import find_items, is_contaminated
 from pantry.llm.line_dedup import dedup_lines
+from pantry.llm.ngram_join import similar_groups
 from pantry.llm.pseudonyms import pseudonymise
 from pantry.llm.quality_rules import apply_rules
 from pantry.llm.toxicity import fit_toxicity, score_toxicity
@@ -90,3 +91,8 @@ def pseudonymised_documents(spark: SparkSession, root: str, key: str | None = No
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that repeat earlier ones."""
     return dedup_lines(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return similar_groups(read_table(spark, root, "documents"))
