@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from pantry.llm.bpe import encode_and_decode
 from pantry.llm.decontamination import find_items, is_contaminated
+from pantry.llm.language_model import score_texts
 from pantry.llm.line_dedup import dedup_lines
 from pantry.llm.ngram_join import similar_groups
 from pantry.llm.pseudonyms import pseudonymise
 from pantry.llm.quality_rules import apply_rules
+from pantry.llm.substring_dedup import remove_repeats
 from pantry.llm.toxicity import fit_toxicity, score_toxicity
 from pantry.llm.warc import read_warc, write_warc
 from pantry.session import work_path
@@ -96,3 +98,18 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return similar_groups(read_table(spark, root, "documents"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats earlier ones, with a digest of what is left."""
+    cut = remove_repeats(read_table(spark, root, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", _sha256(F.col("kept_text"))
+                      .alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Language-model score of every document; a seventh of the ids is never learnt from."""
+    docs = read_table(spark, root, "documents").withColumn("learnt", ~_held_out(7))
+    return score_texts(docs, "learnt").select(
+        "doc_id", _held_out(7).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+        "base_score", "score")
