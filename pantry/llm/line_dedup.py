@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 MAX_EDITS = 1
 #: Shorter lines are only compared exactly: a few edits would turn one into another.
 MIN_CHARS = 20
+MAX_CHARS = 32_000
 #: Letters counted to rule out pairs: an edit changes these counts by two in total at most.
 COUNTED = ("e", "n", "a", "t")
 
@@ -48,15 +49,20 @@ def _key(line: Column, length: Column, i: int, moved: Column, max_edits: int) ->
 
 def _near_copies(lines: DataFrame, max_edits: int) -> DataFrame:
     """Ids of lines within ``max_edits`` edits of a line that appears earlier."""
-    counts = [(F.length("line") - F.length(F.replace("line", F.lit(c), F.lit("")))).cast("short")
-              .alias(f"n{i}") for i, c in enumerate(COUNTED)]
-    known = lines.where(F.length("line").between(MIN_CHARS, 32_000)).select(
-        "line_id", "doc_id", "line", *counts)
-    names = [c for c in known.columns if c != "line"]
-    index = known.select(F.explode(segment_keys(F.col("line"), max_edits)).alias("key"), *names)
-    probe = known.select(F.explode(probe_keys(F.col("line"), max_edits)).alias("key"), *names)
-    apart = sum((F.abs(F.col(f"a.n{i}") - F.col(f"b.n{i}")) for i in range(len(COUNTED))),
-                F.lit(0))
+    packed = sum(((F.length("line") - F.length(F.replace("line", F.lit(c), F.lit(""))))
+                  .cast("long") * (1 << 16 * i) for i, c in enumerate(COUNTED)), F.lit(0))
+    known = lines.where(F.length("line").between(MIN_CHARS, MAX_CHARS)).select(
+        "line_id", "line", packed.alias("counts"))
+
+    def keyed(keys: Column) -> DataFrame:
+        return known.select(F.explode(keys).alias("key"), "line_id", "counts")
+
+    def count(side: str, i: int) -> Column:
+        return F.shiftrightunsigned(f"{side}.counts", 16 * i).bitwiseAND(0xFFFF)
+
+    index = keyed(segment_keys(F.col("line"), max_edits))
+    probe = keyed(probe_keys(F.col("line"), max_edits))
+    apart = sum((F.abs(count("a", i) - count("b", i)) for i in range(len(COUNTED))), F.lit(0))
     pairs = probe.alias("a").join(
         index.alias("b"), (F.col("a.key") == F.col("b.key"))
         & (F.col("a.line_id") != F.col("b.line_id")) & (apart <= 2 * max_edits)
