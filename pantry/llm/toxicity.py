@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pantry.llm.words import utf8
 
 ORDERS = (4, 5)
-BUCKET_BITS = 20
+BUCKET_BITS = 18
 #: Expected number of labelled texts the model is fitted on, at most.
 TRAINING_ROWS = 12_000
 #: Tasks that count features, each returning one array of counts per class.
