@@ -29,6 +29,10 @@ RULES: tuple[tuple[str, float | None, float | None], ...] = (
     ("duplicate_line_ratio", None, 0.5),
 )
 
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words",
+            "n_stop_words", "mean_word_length", "symbol_ratio", "stop_word_ratio",
+            "duplicate_line_ratio")
+
 
 def _let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` evaluated once per row."""
@@ -92,9 +96,10 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     Counts: ``n_words``, ``word_chars``, ``n_symbols``, ``n_lines`` (with a word),
     ``n_dup_lines``, ``n_repeat_words`` and ``n_stop_words``.  Ratios of an empty text are 0.
+    Columns of the input with these names are replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    keep = [F.col(c) for c in docs.columns if c != text_col]
+    keep = [F.col(c) for c in docs.columns if c != text_col and c not in MEASURES]
 
     def counts(words: Column) -> Column:
         return F.struct(
