@@ -23,10 +23,12 @@ from pantry.operators import vectors as VC
 from pantry.plans import features as PF
 from pantry.plans import loads as LD
 from pantry.plans import model as MD
+from pantry.schema import DELTA_LINES_SCHEMA, EXPORT_SCHEMA
 from pantry.session import work_path
 from pantry.sources import export as EX
 from pantry.sources import sinks as SK
 from pantry.sources.catalog import read_table
+from pantry.sources.catalog import select_columns as choose_columns
 
 
 def _cat(spark: SparkSession, root: str) -> DataFrame:
@@ -389,19 +391,27 @@ def standardize_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_new_products(spark: SparkSession, root: str) -> DataFrame:
-    return LD.new_products(read_table(spark, root, "food_dump"), _cat(spark, root))
+    base = work_path(spark, "load", unique=True)
+    return LD.append_new_products(spark, read_table(spark, root, "food_dump", EXPORT_SCHEMA),
+                                  _cat(spark, root), f"{base}/products", f"{base}/report")
 
 
 def read_delta_records(spark: SparkSession, root: str) -> DataFrame:
-    return EX.read_delta_records(read_table(spark, root, "delta_lines"))
+    return EX.read_delta_records(read_table(spark, root, "delta_lines", DELTA_LINES_SCHEMA))
 
 
 def quarantine_malformed_lines(spark: SparkSession, root: str) -> DataFrame:
-    return EX.quarantine_malformed_lines(read_table(spark, root, "delta_lines"))
+    path = work_path(spark, "quarantine", unique=True)
+    lines = read_table(spark, root, "delta_lines", DELTA_LINES_SCHEMA)
+    EX.quarantine_malformed_lines(lines).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def ingest_delta_files(spark: SparkSession, root: str) -> DataFrame:
-    return LD.new_delta_products(read_table(spark, root, "delta_lines"), _cat(spark, root))
+    base = work_path(spark, "delta", unique=True)
+    return LD.ingest_delta(spark, read_table(spark, root, "delta_lines", DELTA_LINES_SCHEMA),
+                           _cat(spark, root), f"{base}/products", f"{base}/quarantine",
+                           f"{base}/report")
 
 
 def export_products(spark: SparkSession, root: str) -> DataFrame:
@@ -431,3 +441,7 @@ def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
 def preprocess_products(spark: SparkSession, root: str) -> DataFrame:
     base = work_path(spark, "preprocess", unique=True)
     return PF.preprocess_products(spark, _cat(spark, root), f"{base}/out", f"{base}/model")
+
+
+def select_columns(spark: SparkSession, root: str) -> DataFrame:
+    return choose_columns(_cat(spark, root), "full")

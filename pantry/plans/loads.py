@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pantry.schema import CATALOG_COLUMNS, RECORD_COLUMNS
-from pantry.session import allow_wide_plans
+from pantry.schema import RECORD_COLUMNS
+from pantry.session import wide_plans
 from pantry.sources.export import (good_delta_records, modified_at, quarantine_malformed_lines,
                                    standardize_records)
+from pantry.streaming.sinks import path_exists
 
 DEFAULT_LOAD_TIME = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -35,7 +35,6 @@ def stamp(records: DataFrame, load_time: dt.datetime) -> DataFrame:
 def new_products(raw: DataFrame, catalog: DataFrame,
                  load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """Standardised new codes of a raw export, latest modification winning, stamped."""
-    allow_wide_plans(raw.sparkSession)
     records = standardize_records(raw, keep=("last_modified_t",))
     fresh = records.join(catalog.select("code"), "code", "left_anti")
     tiebreak = F.xxhash64(*RECORD_COLUMNS)
@@ -46,7 +45,6 @@ def new_products(raw: DataFrame, catalog: DataFrame,
 def new_delta_products(lines: DataFrame, catalog: DataFrame,
                        load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """New codes from good delta lines: latest stamp, then file name, then line number."""
-    allow_wide_plans(lines.sparkSession)
     records = standardize_records(good_delta_records(lines),
                                   keep=("last_modified_t", "file_name", "line_no"))
     fresh = records.join(catalog.select("code"), "code", "left_anti")
@@ -55,51 +53,55 @@ def new_delta_products(lines: DataFrame, catalog: DataFrame,
     return stamp(latest, load_time)
 
 
-def load_report(spark: SparkSession, raw_rows: int, standard_rows: int, inserted: int,
-                errors: int = 0) -> DataFrame:
+def load_report(spark: SparkSession, total: int, errors: int, standard: int,
+                inserted: int) -> DataFrame:
+    """One row of counts; errors, dropped, inserted and skipped rows add up to the total."""
     return spark.createDataFrame(
-        [(raw_rows, raw_rows - standard_rows, inserted, standard_rows - inserted, errors)],
-        "total_rows long, dropped_rows long, inserted_rows long, skipped_rows long, errors long")
+        [(total, errors, total - errors - standard, inserted, standard - inserted)],
+        "total_rows long, errors long, dropped_rows long, inserted_rows long, skipped_rows long")
 
 
-def _table_or(spark: SparkSession, path: str, fallback: DataFrame) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return fallback
+def _known_codes(spark: SparkSession, catalog: DataFrame, target: str) -> DataFrame:
+    codes = catalog.select("code")
+    return codes.union(spark.read.parquet(target).select("code")) \
+        if path_exists(spark, target) else codes
+
+
+def _append(rows: DataFrame, target: str) -> int:
+    """Append ``rows`` to the table at ``target`` and count them."""
+    rows = rows.cache()
+    inserted = rows.count()
+    rows.write.mode("append").parquet(target)
+    rows.unpersist()
+    return inserted
 
 
 def append_new_products(spark: SparkSession, raw: DataFrame, catalog: DataFrame,
-                        target: str, report_path: str | None = None,
+                        target: str, report_path: str,
                         load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    """Append the export's new codes to the catalogue table at ``target``.
+    """Append the export's new codes to the table at ``target`` and return that table.
 
     Codes already in ``catalog`` or in ``target`` are skipped, so rerunning after a stop
-    appends only what is still missing.  Writes a one-row report of counts beside it.
+    appends only what is still missing.  A row of counts replaces the one at ``report_path``.
     """
-    stored = _table_or(spark, target, catalog.limit(0)).select("code").unionByName(
-        catalog.select("code"))
-    rows = new_products(raw, stored, load_time).cache()
-    inserted = rows.count()
-    rows.select(*CATALOG_COLUMNS).write.mode("append").parquet(target)
-    report = load_report(spark, raw.count(), standardize_records(raw).count(), inserted)
-    if report_path:
-        report.write.mode("overwrite").parquet(report_path)
-    rows.unpersist()
-    return report
+    with wide_plans(spark):
+        inserted = _append(new_products(raw, _known_codes(spark, catalog, target), load_time),
+                           target)
+        load_report(spark, raw.count(), 0, standardize_records(raw).count(), inserted
+                    ).write.mode("overwrite").parquet(report_path)
+    return spark.read.parquet(target)
 
 
 def ingest_delta(spark: SparkSession, lines: DataFrame, catalog: DataFrame, target: str,
-                 quarantine: str, load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    """Quarantine malformed delta lines and append the new codes to ``target``."""
-    quarantine_malformed_lines(lines).write.mode("overwrite").parquet(quarantine)
-    stored = _table_or(spark, target, catalog.limit(0)).select("code").unionByName(
-        catalog.select("code"))
-    rows = new_delta_products(lines, stored, load_time).cache()
-    inserted = rows.count()
-    rows.select(*CATALOG_COLUMNS).write.mode("append").parquet(target)
-    good = good_delta_records(lines).count()
-    report = load_report(spark, lines.where(F.col("line_no") != 1).count(), good, inserted,
-                         errors=spark.read.parquet(quarantine).count())
-    rows.unpersist()
-    return report
+                 quarantine: str, report_path: str,
+                 load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Quarantine malformed delta lines, append the new codes to ``target`` and return it."""
+    with wide_plans(spark):
+        quarantine_malformed_lines(lines).write.mode("overwrite").parquet(quarantine)
+        inserted = _append(new_delta_products(
+            lines, _known_codes(spark, catalog, target), load_time), target)
+        load_report(spark, lines.where(F.col("line_no") != 1).count(),
+                    spark.read.parquet(quarantine).count(),
+                    standardize_records(good_delta_records(lines)).count(), inserted
+                    ).write.mode("overwrite").parquet(report_path)
+    return spark.read.parquet(target)

@@ -7,7 +7,10 @@ That folder must be shared storage visible to every executor.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,23 +23,35 @@ RECOMMENDED_CONF = {
 
 
 # Constraint inference is exponential in the number of aliases over one wide text
-# column (28 export fields split from one line); the loads switch it off for their
-# session, which only skips inferring extra filters.
+# column (28 export fields split from one line); the loads switch it off while
+# they run, which only skips inferring extra filters.
 WIDE_PLAN_CONF = {"spark.sql.constraintPropagation.enabled": "false"}
 
 
-def allow_wide_plans(spark: SparkSession) -> None:
+@contextmanager
+def wide_plans(spark: SparkSession) -> Iterator[None]:
+    """Apply ``WIDE_PLAN_CONF`` to what runs inside, then restore the caller's settings."""
+    before = {k: spark.conf.get(k, None) for k in WIDE_PLAN_CONF}
     for k, v in WIDE_PLAN_CONF.items():
         spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; an error when none is configured."""
+    """The shared checkpoint folder of the session.
+
+    Where none is configured, as in a local trial, a temporary folder takes its place.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pantry-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

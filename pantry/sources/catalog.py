@@ -6,13 +6,34 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pantry.schema import CATALOG_COLUMNS, CATALOG_SCHEMA, EXPORT_SCHEMA
+from pantry.streaming.sinks import path_exists
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One Parquet table ``name`` under the folder ``root``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+#: Columns a job may ask for by name of the set instead of listing them.
+PRESETS = {
+    "basic": ["code", "product_name", "categories", "ingredients_text", "nutriscore_grade"],
+    "full": ["code", "product_name", "image_url", "ingredients_text", "categories", "brands",
+             "labels_tags", "main_category", "countries_tags", "origins",
+             "manufacturing_places", "nutriscore_score", "nutriscore_grade", "energy_100g",
+             "fat_100g", "saturated_fat_100g", "carbohydrates_100g", "sugars_100g",
+             "proteins_100g", "salt_100g", "packaging", "additives_tags"],
+}
+
+
+def read_table(spark: SparkSession, root: str, name: str,
+               schema: StructType | None = None) -> DataFrame:
+    """One Parquet table ``name`` under the folder ``root``, with a fixed schema if given."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def select_columns(df: DataFrame, columns: str | list[str] = "basic") -> DataFrame:
+    """Cut to the named columns, or to a preset, in that order; absent ones are skipped."""
+    wanted = PRESETS[columns] if isinstance(columns, str) else columns
+    return df.select(*[c for c in wanted if c in df.columns])
 
 
 def catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -35,13 +56,11 @@ def read_products(spark: SparkSession, path: str, fmt: str | None = None) -> Dat
     extension.  A missing path or an unknown extension is an error.  Text files are read
     with the fixed export schema (all strings), never an inferred one.
     """
-    if not os.path.exists(path) and "://" not in path:
+    if not path_exists(spark, path):
         raise FileNotFoundError(path)
     if fmt is None:
         ext = os.path.splitext(path.rstrip("/"))[1].lower()
         fmt = {".parquet": "parquet", ".csv": "csv", ".tsv": "tsv", ".txt": "tsv"}.get(ext)
-        if fmt is None and os.path.isdir(path):
-            fmt = "parquet"
         if fmt is None:
             raise ValueError(f"unknown product file extension: {path}")
     reader = spark.read
@@ -58,4 +77,4 @@ def read_products(spark: SparkSession, path: str, fmt: str | None = None) -> Dat
     raise ValueError(f"unknown product format: {fmt}")
 
 
-__all__ = ["CATALOG_COLUMNS", "catalog", "conform", "read_products", "read_table"]
+__all__ = ["CATALOG_COLUMNS", "catalog", "conform", "read_products", "read_table", "select_columns"]

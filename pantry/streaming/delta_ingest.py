@@ -17,9 +17,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
-from pantry.schema import DELTA_LINES_SCHEMA, RECORD_COLUMNS
-from pantry.session import allow_wide_plans
+from pantry.schema import DELTA_LINES_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA
+from pantry.session import wide_plans
 from pantry.sources.export import (good_delta_records, modified_at, quarantine_malformed_lines,
                                    standardize_records)
 from pantry.streaming.sinks import batch_done, read_batches, write_batch
@@ -39,14 +40,15 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, catalog_codes: DataFrame
     if batch_done(spark, log, epoch_id):
         return
     batch = batch.cache()
-    write_batch(quarantine_malformed_lines(batch), quarantine, epoch_id)
-    records = standardize_records(good_delta_records(batch),
-                                  keep=("last_modified_t", "file_name", "line_no"))
-    fresh = records.join(catalog_codes, "code", "left_anti")
-    stamped = fresh.select(*RECORD_COLUMNS, modified_at().alias("modified"), "file_name",
-                           "line_no", F.lit(load_time(epoch_id)).cast("timestamp")
-                           .alias("load_time"))
-    write_batch(stamped, log, epoch_id)
+    with wide_plans(batch.sparkSession):
+        write_batch(quarantine_malformed_lines(batch), quarantine, epoch_id)
+        records = standardize_records(good_delta_records(batch),
+                                      keep=("last_modified_t", "file_name", "line_no"))
+        fresh = records.join(catalog_codes, "code", "left_anti")
+        stamped = fresh.select(*RECORD_COLUMNS, modified_at().alias("modified"), "file_name",
+                               "line_no", F.lit(load_time(epoch_id)).cast("timestamp")
+                               .alias("load_time"))
+        write_batch(stamped, log, epoch_id)
     batch.unpersist()
 
 
@@ -54,7 +56,8 @@ def current_table(spark: SparkSession, log: str) -> DataFrame:
     """Best version per code from the version log, with first and last load times."""
     versions = read_batches(spark, log)
     if versions is None:
-        return spark.createDataFrame([], "code string")
+        stamps = StructType([StructField(c, TimestampType()) for c in ("created_at", "updated_at")])
+        return spark.createDataFrame([], StructType(RECORD_SCHEMA.fields + stamps.fields))
     order = [F.col("modified").desc_nulls_last(), F.col("file_name").desc(),
              F.col("line_no").desc()]
     by_code = Window.partitionBy("code")
@@ -67,7 +70,6 @@ def start_delta_stream(spark: SparkSession, source: str, catalog: DataFrame, log
                        quarantine: str, checkpoint: str, files_per_batch: int = 1,
                        load_time: Callable[[int], dt.datetime] = _now,
                        available_now: bool = True):
-    allow_wide_plans(spark)
     codes = catalog.select("code").cache()
     stream = (spark.readStream.schema(DELTA_LINES_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch).parquet(source))
