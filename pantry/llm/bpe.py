@@ -1,10 +1,10 @@
 """Byte-pair encoding and decoding with a published vocabulary.
 
-Words are merged on contiguous arrays: the part boundaries of a word and the merge ranks
-of its adjacent parts lie side by side; the smallest rank is found by a scan, its boundary
-deleted and only the neighbouring ranks refreshed.  That beats pointer structures for
-words of everyday length; words above ``LONG_WORD`` symbols use a heap instead, so that
-one endless "word" cannot take quadratic time.
+Words are merged on contiguous arrays: the parts of a word and the merge ranks of adjacent
+parts lie side by side; the smallest rank is found by a scan, the boundary there deleted and
+only the neighbouring ranks refreshed.  That beats pointer structures for words of everyday
+length; words above ``LONG_WORD`` symbols use a heap instead, so that one endless "word" cannot
+take quadratic time.
 
 Text is normalised and split as the vocabulary file prescribes.  White space never becomes
 part of a token, so texts are cut there first and each distinct piece is encoded once.
@@ -15,6 +15,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -27,15 +28,29 @@ from pyspark.sql import DataFrame
 from pantry.llm.words import utf8
 
 LONG_WORD = 200
-CACHED_PIECES = 250_000
+CACHED_PIECES = 500_000
 CACHED_WORDS = 250_000
-NO_MERGE = 1 << 60
+NO_MERGE = 1 << 62
 
 #: Printable ASCII without the marks that special tokens are spelt with.
 _PLAIN = re.compile(r"[!-;=?-{}~]+")
 _PLAIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 
 
+class _Known(dict):
+    """Encodings met so far, as packed 32-bit ids; it starts afresh after ``limit`` of them."""
+
+    def __init__(self, encode: Callable[[str | bytes], bytes], limit: int):
+        super().__init__()
+        self._encode, self._limit = encode, limit
+
+    def __missing__(self, text: str | bytes) -> bytes:
+        if len(self) >= self._limit:
+            self.clear()
+        ids = self[text] = self._encode(text)
+        return ids
+
+
 class WordBpe:
     """Encoder and decoder for one vocabulary file in the ``tokenizers`` JSON format."""
 
@@ -49,67 +64,58 @@ class WordBpe:
         self.ids: dict[str, int] = model["vocab"]
         self.suffix: str = model["end_of_word_suffix"] or ""
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        self.ranks = {(left, right): rank for rank, (left, right) in enumerate(merges)}
-        # Each merge makes a token of its own, so the joined text and the place of its cut
-        # identify the pair: one slice and one lookup per refreshed rank.
-        self.joined_ranks = {left + right: rank for rank, (left, right) in enumerate(merges)}
-        self.left_lengths = [len(left) for left, _ in merges]
+        # Rank and result of a merge in one number, found by the ids of both parts in another:
+        # the smallest number in a word's array is the next merge.
+        self.merges = {self.ids[left] << 32 | self.ids[right]: rank << 32 | self.ids[left + right]
+                       for rank, (left, right) in enumerate(merges)}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: t for t, i in chain(self.ids.items(), self.special.items())}
         rules = Tokenizer.from_str(content)
         self._normalise = rules.normalizer.normalize_str
         self._split = rules.pre_tokenizer.pre_tokenize_str
-        self.encode_piece = lru_cache(CACHED_PIECES)(self._encode_piece)
-        self.encode_word = lru_cache(CACHED_WORDS)(
-            lambda word: [self.ids[t] for t in self.merge(word)])
+        self._pieces = _Known(self._encode_piece, CACHED_PIECES)
+        self._words = _Known(lambda word: array("i", self.merge(word)).tobytes(), CACHED_WORDS)
 
-    def merge(self, word: str) -> list[str]:
-        """The tokens of one word."""
+    def merge(self, word: str) -> list[int]:
+        """The token ids of one word."""
         if len(word) > LONG_WORD:
             return self._merge_long(word)
-        rank, left_length = self.joined_ranks.get, self.left_lengths
-        text, bounds = word + self.suffix, list(range(len(word) + 1))
-        bounds[-1] = len(text)
-        adjacent = [rank(text[a:b], NO_MERGE) for a, b in zip(bounds, bounds[2:])]
-        if len(adjacent) and adjacent[-1] != NO_MERGE and left_length[adjacent[-1]] != 1:
-            adjacent[-1] = NO_MERGE
-        while adjacent:
-            least = min(adjacent)
-            if least == NO_MERGE:
-                break
+        parts = self._symbols(word)
+        merge = self.merges.get
+        adjacent = [merge(a << 32 | b, NO_MERGE) for a, b in zip(parts, parts[1:])]
+        while adjacent and (least := min(adjacent)) != NO_MERGE:
             i = adjacent.index(least)
-            del bounds[i + 1], adjacent[i]
-            start, end = bounds[i], bounds[i + 1]
+            del parts[i], adjacent[i]
+            parts[i] = made = least & 0xFFFFFFFF
             if i:
-                found = rank(text[bounds[i - 1]:end], NO_MERGE)
-                adjacent[i - 1] = found if found == NO_MERGE or \
-                    left_length[found] == start - bounds[i - 1] else NO_MERGE
+                adjacent[i - 1] = merge(parts[i - 1] << 32 | made, NO_MERGE)
             if i < len(adjacent):
-                found = rank(text[start:bounds[i + 2]], NO_MERGE)
-                adjacent[i] = found if found == NO_MERGE or \
-                    left_length[found] == end - start else NO_MERGE
-        return [text[a:b] for a, b in zip(bounds, bounds[1:])]
+                adjacent[i] = merge(made << 32 | parts[i + 1], NO_MERGE)
+        return parts
+
+    def _symbols(self, word: str) -> list[int]:
+        return [*map(self.ids.__getitem__, word[:-1]), self.ids[word[-1] + self.suffix]]
 
-    def _merge_long(self, word: str) -> list[str]:
-        parts: list[str | None] = [*word[:-1], word[-1] + self.suffix]
+    def _merge_long(self, word: str) -> list[int]:
+        parts: list[int | None] = self._symbols(word)
         size = len(parts)
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        heap: list[tuple[int, int, str, str]] = []
+        heap: list[tuple[int, int, int, int]] = []
 
         def offer(i: int) -> None:
             if i >= 0 and after[i] < size:
-                pair = (parts[i], parts[after[i]])
-                if pair in self.ranks:
-                    heapq.heappush(heap, (self.ranks[pair], i, *pair))
+                left, right = parts[i], parts[after[i]]
+                if (found := self.merges.get(left << 32 | right)) is not None:
+                    heapq.heappush(heap, (found, i, left, right))
 
         for i in range(size - 1):
             offer(i)
         while heap:
-            _, i, left, right = heapq.heappop(heap)
+            found, i, left, right = heapq.heappop(heap)
             j = after[i]
             if parts[i] != left or j >= size or parts[j] != right:
                 continue
-            parts[i], parts[j] = left + right, None
+            parts[i], parts[j] = found & 0xFFFFFFFF, None
             after[i] = after[j]
             if after[j] < size:
                 before[after[j]] = i
@@ -117,27 +123,27 @@ class WordBpe:
             offer(i)
         return [p for p in parts if p is not None]
 
-    def _encode_piece(self, piece: bytes) -> tuple[int, ...]:
+    def _encode_piece(self, piece: bytes) -> bytes:
         text = piece.decode("utf-8", "replace")
+        word_ids = self._words.__getitem__
         if _PLAIN.fullmatch(text):  # splits as the file's rules do, without their cost
-            words = _PLAIN_WORDS.findall(text.lower())
-            return tuple(chain.from_iterable(map(self.encode_word, words)))
+            return b"".join(map(word_ids, _PLAIN_WORDS.findall(text.lower())))
         parts = [text]
         for mark in self.special:
-            parts = [y for x in parts for y in (
-                [x] if x in self.special else _around(x, mark))]
-        found: list[int] = []
+            if mark in text:
+                parts = [y for x in parts for y in (
+                    [x] if x in self.special else _around(x, mark))]
+        found: list[bytes] = []
         for part in parts:
             if part in self.special:
-                found.append(self.special[part])
+                found.append(array("i", [self.special[part]]).tobytes())
             elif part:
-                for word, _ in self._split(self._normalise(part)):
-                    found += self.encode_word(word)
-        return tuple(found)
+                found += [word_ids(word) for word, _ in self._split(self._normalise(part))]
+        return b"".join(found)
 
     def encode(self, text: bytes) -> np.ndarray:
         """Token ids of a UTF-8 text, special tokens recognised where they are spelt out."""
-        return np.fromiter(chain.from_iterable(map(self.encode_piece, text.split())), np.int32)
+        return np.frombuffer(b"".join(map(self._pieces.__getitem__, text.split())), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """Token strings joined by one space, word-end marks kept (the file names no decoder)."""
