@@ -4,7 +4,7 @@ Exact copies meet by grouping.  For near copies the classic partition argument i
 line into ``max_edits + 1`` segments, and any line within ``max_edits`` edits holds at least one
 of them unchanged, near its old place.  Segments are indexed by line length, place and content;
 every line probes the few substrings that could match, and candidates are verified with Spark's
-banded edit distance.
+banded edit distance.  Lines travel as hashes; only the texts of candidates are looked up again.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pantry.llm.components import stored
+
 MAX_EDITS = 1
 #: Shorter lines are only compared exactly: a few edits would turn one into another.
 MIN_CHARS = 20
@@ -20,25 +22,22 @@ MAX_CHARS = 32_000
 COUNTED = ("e", "n", "a", "t")
 
 
-def segment_keys(line: Column, max_edits: int) -> Column:
-    """Index keys of a line: length, number and content of each of its segments."""
-    return F.array(*[_key(line, F.length(line), i, F.lit(0), max_edits)
-                     for i in range(max_edits + 1)])
-
-
-def probe_keys(line: Column, max_edits: int) -> Column:
+def probe_keys(line: Column, max_edits: int) -> tuple[list[Column], list[int]]:
     """Keys under which a line as long as this one, or shorter by up to ``max_edits``, may lie.
 
     A segment can move by the edits before it, and those after it must make up the rest of the
-    difference in length, which leaves few places for each.
+    difference in length, which leaves few places for each.  Also returned are the positions of
+    the keys under which the line itself is indexed: its own segments in their own places.
     """
-    keys = []
+    keys, own = [], []
     for shorter in range(max_edits + 1):
         for i in range(max_edits + 1):
             for moved in range(-max_edits, max_edits + 1):
                 if abs(moved) <= i and abs(shorter - moved) <= max_edits - i:
+                    if not shorter and not moved:
+                        own.append(len(keys))
                     keys.append(_key(line, F.length(line) - shorter, i, F.lit(moved), max_edits))
-    return F.array(*keys)
+    return keys, own
 
 
 def _key(line: Column, length: Column, i: int, moved: Column, max_edits: int) -> Column:
@@ -47,33 +46,41 @@ def _key(line: Column, length: Column, i: int, moved: Column, max_edits: int) ->
     return F.xxhash64(length, F.lit(i), F.substr(line, start + moved + 1, end - start))
 
 
-def _near_copies(lines: DataFrame, max_edits: int) -> DataFrame:
-    """Ids of lines within ``max_edits`` edits of a line that appears earlier."""
-    packed = sum(((F.length("line") - F.length(F.replace("line", F.lit(c), F.lit(""))))
-                  .cast("long") * (1 << 16 * i) for i, c in enumerate(COUNTED)), F.lit(0))
-    known = lines.where(F.length("line").between(MIN_CHARS, MAX_CHARS)).select(
-        "line_id", "line", packed.alias("counts"))
+def _letter_counts(line: Column) -> Column:
+    """How often each of ``COUNTED`` occurs, 16 bits each; NULL where near copies don't count."""
+    packed = sum(((F.length(line) - F.length(F.replace(line, F.lit(c), F.lit("")))).cast("long")
+                  * (1 << 16 * i) for i, c in enumerate(COUNTED)), F.lit(0))
+    return F.when(F.length(line).between(MIN_CHARS, MAX_CHARS), packed)
+
+
+def _near_copies(each: DataFrame, lines: DataFrame, own: list[int], max_edits: int) -> DataFrame:
+    """Ids of lines within ``max_edits`` edits of a line that appears earlier.
+
+    Candidates are found on the hashes in ``lines``; only their texts are fetched from ``each``.
+    """
+    keys = [c for c in lines.columns if c.startswith("key")]
+    known = lines.where("counts is not null")
 
-    def keyed(keys: Column) -> DataFrame:
-        return known.select(F.explode(keys).alias("key"), "line_id", "counts")
+    def keyed(columns: list[str]) -> DataFrame:
+        return known.select(F.explode(F.array(*columns)).alias("key"), "line_id", "doc_id", "counts")
 
     def count(side: str, i: int) -> Column:
         return F.shiftrightunsigned(f"{side}.counts", 16 * i).bitwiseAND(0xFFFF)
 
-    index = keyed(segment_keys(F.col("line"), max_edits))
-    probe = keyed(probe_keys(F.col("line"), max_edits))
     apart = sum((F.abs(count("a", i) - count("b", i)) for i in range(len(COUNTED))), F.lit(0))
-    pairs = probe.alias("a").join(
-        index.alias("b"), (F.col("a.key") == F.col("b.key"))
+    pairs = stored(keyed(keys).alias("a").join(
+        keyed([keys[i] for i in own]).alias("b"), (F.col("a.key") == F.col("b.key"))
         & (F.col("a.line_id") != F.col("b.line_id")) & (apart <= 2 * max_edits)
-    ).select(F.col("a.line_id").alias("one"), F.col("b.line_id").alias("other")).distinct()
-    text = lines.select("line_id", "doc_id", "line")
-    both = pairs.join(text.toDF("one", "one_doc", "one_line"), "one").join(
-        text.toDF("other", "other_doc", "other_line"), "other").where(
-        F.levenshtein("one_line", "other_line", max_edits) >= 0)
-    first = F.struct("one_doc", "one") < F.struct("other_doc", "other")
-    return both.select(F.when(first, F.col("other")).otherwise(F.col("one")).alias("line_id")
-                       ).distinct()
+    ).select(F.struct("a.doc_id", "a.line_id").alias("a"), F.struct("b.doc_id", "b.line_id").alias("b")
+             ).select(F.least("a", "b").alias("first"), F.greatest("a", "b").alias("later")
+                      ).distinct(), "line-pairs")
+    wanted = stored(pairs.select("first.*").union(pairs.select("later.*")).distinct(), "line-ids")
+    texts = stored(each.join(wanted, ["doc_id", "line_id"]).select("line_id", "line"), "line-texts")
+    both = pairs.select(F.col("first.line_id").alias("one"), F.col("later.line_id").alias("other")
+                        ).join(texts.toDF("one", "one_line"), "one"
+                               ).join(texts.toDF("other", "other_line"), "other")
+    return both.where(F.levenshtein("one_line", "other_line", max_edits) >= 0).select(
+        F.col("other").alias("line_id")).distinct()
 
 
 def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS, id_col: str = "doc_id",
@@ -94,17 +101,22 @@ def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS, id_col: str = "doc_
     each = docs.select(F.col(id_col).alias("doc_id"), F.explode(
         F.array_distinct(F.split(text_col, "\n", -1))).alias("line")).where(F.col("line").rlike(r"\S"))
     owned = each.withColumn("line_id", F.xxhash64("line"))
-    lines = owned.groupBy("line_id").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"),
-                                         F.min("line").alias("line"))
-    near = _near_copies(lines, max_edits).withColumn("near", F.lit(True))
-    marks = lines.select("line_id", F.col("doc_id").alias("owner"), "n").join(
-        near, "line_id", "left").where((F.col("n") > 1) | F.col("near"))
+    keys, own = probe_keys(F.col("line"), max_edits)
+    hashed = owned.select("doc_id", "line_id", _letter_counts(F.col("line")).alias("counts"),
+                          *[k.alias(f"key{i}") for i, k in enumerate(keys)])
+    # Copies of a line have equal hashes, so max() only carries them along.
+    lines = stored(hashed.groupBy("line_id").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("n"), F.max("counts").alias("counts"),
+        *[F.max(f"key{i}").alias(f"key{i}") for i in range(len(keys))]), "lines")
+    near = _near_copies(owned, lines, own, max_edits).withColumn("near", F.lit(True))
+    marks = stored(lines.select("line_id", F.col("doc_id").alias("owner"), "n").join(
+        near, "line_id", "left").where((F.col("n") > 1) | F.col("near")), "repeated-lines")
     gone = owned.select("line_id", "doc_id").join(marks, "line_id").where(
         (F.col("doc_id") != F.col("owner")) | F.col("near"))
     by_doc = gone.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line_id").alias("_gone"))
     split = F.split(text_col, "\n", -1)
-    hashed = F.transform(split, lambda x: F.struct(x.alias("line"), F.xxhash64(x).alias("id")))
-    kept = F.filter(hashed, lambda x, i: ~F.coalesce(F.array_contains("_gone", x["id"]), F.lit(False)))
+    parts = F.transform(split, lambda x: F.struct(x.alias("line"), F.xxhash64(x).alias("id")))
+    kept = F.filter(parts, lambda x, i: ~F.coalesce(F.array_contains("_gone", x["id"]), F.lit(False)))
     joined = docs.join(by_doc, docs[id_col] == F.col("_id"), "left")
     return joined.select(
         *[joined[c] for c in others if c != text_col],
