@@ -48,8 +48,8 @@ def _key(line: Column, length: Column, i: int, moved: Column, max_edits: int) ->
 
 def _letter_counts(line: Column) -> Column:
     """How often each of ``COUNTED`` occurs, 16 bits each; NULL where near copies don't count."""
-    packed = sum(((F.length(line) - F.length(F.replace(line, F.lit(c), F.lit("")))).cast("long")
-                  * (1 << 16 * i) for i, c in enumerate(COUNTED)), F.lit(0))
+    packed = sum(((F.octet_length(line) - F.octet_length(F.replace(line, F.lit(c), F.lit(""))))
+                  .cast("long") * (1 << 16 * i) for i, c in enumerate(COUNTED)), F.lit(0))
     return F.when(F.length(line).between(MIN_CHARS, MAX_CHARS), packed)
 
 
@@ -99,7 +99,8 @@ def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS, id_col: str = "doc_
     others = [c for c in docs.columns if c not in ("n_lines", "n_removed_lines")]
     docs = docs.select(*others)
     each = docs.select(F.col(id_col).alias("doc_id"), F.explode(
-        F.array_distinct(F.split(text_col, "\n", -1))).alias("line")).where(F.col("line").rlike(r"\S"))
+        F.array_distinct(F.split(text_col, "\n", -1))).alias("line")).where(
+        F.ltrim("line", F.lit(" \t\r\f\v")) != "")
     owned = each.withColumn("line_id", F.xxhash64("line"))
     keys, own = probe_keys(F.col("line"), max_edits)
     hashed = owned.select("doc_id", "line_id", _letter_counts(F.col("line")).alias("counts"),
