@@ -64,10 +64,9 @@ def tfidf_from_docs(docs: DataFrame, vocab: DataFrame, n_docs: int) -> DataFrame
     """count x ln((n + 1) / (df + 1)) for vocabulary terms (unnormalised)."""
     idf = F.log(F.lit(float(n_docs + 1)) / (F.col("doc_freq") + F.lit(1.0)))
     v = F.broadcast(vocab.select("term", idf.alias("idf")))
-    counted = (docs.select("code", F.explode("tokens").alias("term"))
-               .groupBy("code", "term").agg(F.count(F.lit(1)).alias("n")))
-    return counted.join(v, "term").select("code", "term", (F.col("n") * F.col("idf"))
-                                          .alias("weight"))
+    counted = (docs.select("code", F.explode("tokens").alias("term")).join(v, "term")
+               .groupBy("code", "term", "idf").agg(F.count(F.lit(1)).alias("n")))
+    return counted.select("code", "term", (F.col("n") * F.col("idf")).alias("weight"))
 
 
 def tfidf(catalog: DataFrame, size: int = 5000, min_df: float = 5, max_df: float | None = None,
@@ -143,17 +142,21 @@ def scale_moments(catalog: DataFrame, columns: list[str] = K.SERVED_SCALE_COLUMN
     return {c: (row[f"m_{c}"] or 0.0, row[f"s_{c}"] or 0.0) for c in columns}
 
 
-def standard_scale(catalog: DataFrame, columns: list[str] = K.SERVED_SCALE_COLUMNS,
-                   deviation: str = "population",
-                   moments: dict[str, tuple[float, float]] | None = None) -> DataFrame:
-    moments = moments if moments is not None else scale_moments(catalog, columns, deviation)
+def scaled_columns(moments: dict[str, tuple[float, float]]) -> list[Column]:
+    """``z_<column>`` for every column in ``moments``; 0.0 where a column does not vary."""
     out = []
-    for c in columns:
-        mean, sd = moments[c]
+    for c, (mean, sd) in moments.items():
         x = F.coalesce(F.col(c).cast("double"), F.lit(0.0))
         z = (x - F.lit(mean)) / F.lit(sd) if sd and not math.isnan(sd) else F.lit(0.0)
         out.append(z.alias(f"z_{c}"))
-    return catalog.select("code", *out)
+    return out
+
+
+def standard_scale(catalog: DataFrame, columns: list[str] = K.SERVED_SCALE_COLUMNS,
+                   deviation: str = "population",
+                   moments: dict[str, tuple[float, float]] | None = None) -> DataFrame:
+    moments = moments if moments is not None else scale_moments(catalog, columns, deviation)
+    return catalog.select("code", *scaled_columns({c: moments[c] for c in columns}))
 
 
 # labels and flags ---------------------------------------------------------------------

@@ -14,7 +14,7 @@ from pantry.functions import nutrition as N
 from pantry.functions import text as X
 from pantry.operators.features import allergen_flag_columns, combined_text_column, normalized_grade
 from pantry.operators.filters import market_predicate
-from pantry.operators.vectors import scale_moments, standard_scale, tfidf_from_docs
+from pantry.operators.vectors import scale_moments, scaled_columns, tfidf_from_docs
 from pantry.plans.model import load_or_fit
 
 FEATURE_SCALE_COLUMNS = ["energy_100g", "fat_100g", "carbohydrates_100g", "proteins_100g",
@@ -42,9 +42,8 @@ def feature_table(catalog: DataFrame) -> DataFrame:
         G.grade_band().alias("grade_band"), N.energy_bucket().alias("energy_bucket"),
         N.healthy_score().alias("healthy_score"),
         combined_text_column("notebook").alias("combined_text"))
-    z = standard_scale(base, FEATURE_SCALE_COLUMNS, "sample",
-                       moments=scale_moments(base, FEATURE_SCALE_COLUMNS, "sample"))
-    return base.join(z, "code")
+    moments = scale_moments(base, FEATURE_SCALE_COLUMNS, "sample")
+    return base.select("*", *scaled_columns(moments))
 
 
 def build_feature_table(catalog: DataFrame, path: str) -> DataFrame:
