@@ -108,12 +108,15 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
         _emit_stretches(window),
         f"id {id_type}, phrase long, text_hash long, start int, end int"), "stretches")
 
-    owners = found.groupBy("phrase", "text_hash").agg(F.min("id").alias("owner"),
-                                                      F.max("id").alias("last"))
-    phrases = owners.groupBy("phrase").agg(F.min("owner").alias("first"), F.max("last").alias("last"),
-                                           F.count("*").alias("texts")).where("first < last")
-    known = stored(found.join(owners.drop("last"), ["phrase", "text_hash"]).join(
-        phrases.select("phrase", "texts"), "phrase"), "recurring")
+    # each grouped table is stored before it is joined, so that the join reads it as it lies and
+    # adaptive execution can split a phrase that a large part of the corpus holds
+    owners = stored(found.groupBy("phrase", "text_hash").agg(
+        F.min("id").alias("owner"), F.max("id").alias("last")), "passages")
+    phrases = stored(owners.groupBy("phrase").agg(
+        F.min("owner").alias("first"), F.max("last").alias("last"), F.count("*").alias("texts")
+    ).where("first < last").select("phrase", "texts"), "phrases")
+    recurring = stored(owners.drop("last").join(phrases, "phrase"), "recurring")
+    known = stored(found.join(recurring, ["phrase", "text_hash"]), "known")
     whole = known.where("id > owner").select(
         "id", "start", (F.col("end") + window - 1).alias("end"))
 
@@ -121,8 +124,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
         F.collect_list(F.struct("start", "end")).alias("ranges"))
     windows = stored(texts.join(unsettled, "id").select("id", "text", "ranges").mapInArrow(
         _emit_windows(window), f"id {id_type}, window long, start int"), "windows")
-    firsts = windows.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last")
-                                           ).where("first < last").select("window", "first")
+    firsts = stored(windows.groupBy("window").agg(
+        F.min("id").alias("first"), F.max("id").alias("last")
+    ).where("first < last").select("window", "first"), "firsts")
     single = windows.join(firsts, "window").where("id > first").select(
         "id", "start", (F.col("start") + window).alias("end"))
 
