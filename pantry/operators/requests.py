@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from pantry.functions.grades import LETTERS, grade_lower, valid_minimum
 from pantry.functions.text import clean_terms, normalize_place
-from pantry.operators.probe import salt_of
 
 
 def signature(*cols: Column) -> Column:
@@ -42,21 +41,13 @@ def grade_class(c: str | Column = "nutriscore_grade") -> Column:
     return F.when(g.isin(*LETTERS), g).otherwise(F.lit("other"))
 
 
-def grade_classes(min_grade: Column) -> Column:
-    """Grade classes a request may draw from: letters up to the minimum, or all classes."""
-    every = F.array(*[F.lit(x) for x in LETTERS + ["other"]])
-    return F.when(min_grade.isNotNull(),
-                  F.filter(F.array(*[F.lit(x) for x in LETTERS]), lambda x: x <= min_grade)
-                  ).otherwise(every)
-
-
 def product_attributes(catalog: DataFrame, *extra: Column) -> DataFrame:
-    """Narrow per-product columns used by request filters and probes."""
+    """Narrow per-product columns used by request filters."""
     tags = F.array_distinct(F.transform(
         F.coalesce(F.col("countries_tags"), F.array().cast("array<string>")), normalize_place))
     return catalog.select(
-        "code", grade_class().alias("gclass"), salt_of(F.col("code")).alias("salt"),
-        tags.alias("tags_norm"), "allergens", "nutriscore_grade", *extra)
+        "code", grade_class().alias("gclass"), tags.alias("tags_norm"),
+        "allergens", "nutriscore_grade", *extra)
 
 
 def cleaned_allergens(c: str = "exclude_allergens") -> Column:
