@@ -24,6 +24,8 @@ def test_no_cartesian_or_python_rows(spark, sf001, name):
     assert "BatchEvalPython" not in plan
 
 
-def test_grade_filter_pushed_to_scan(spark, sf001):
-    plan = _plan(jobs.grade_filter(spark, sf001))
-    assert "PushedFilters" in plan or "DataFilters" in plan
+def test_bounds_reach_the_scan(spark, sf001, capsys):
+    jobs.nutrient_bounds(spark, sf001).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "LessThanOrEqual(energy_100g,1000.0)" in plan
+    assert "ingredients_text" not in plan
