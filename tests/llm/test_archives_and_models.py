@@ -64,6 +64,41 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert spark.range(1).select(luhn_sum(F.lit(card)) % 10).first()[0] == 0
 
 
+def test_pseudonyms_cover_common_spellings(spark):
+    # All values are made up for the test.
+    private = ["4111 1111 1111 1111", "4111-1111-1111-1111", "4111.1111.1111.1111", "3782 822463 10005",
+               "212-555-0100", "(212) 555-0100", "212.555.0100", "+1 212 555 0100", "+12125550100",
+               "+44 20 7946 0958", "+33 1 23 45 67 89", "020 7946 0958", "28.02.2001", "02/28/2001",
+               "28/02/2001", "2001/02/28", "8-2-2001"]
+    around = ["see {} now", "tel.{}", "id-{}.", "x_{},"]
+    texts = {100 * i + k: a.format(v) for i, v in enumerate(private) for k, a in enumerate(around)}
+    rows = {r.doc_id: r for r in pseudonymise(frame(spark, texts), "k").collect()}
+    for i, value in enumerate(private):
+        new = {rows[100 * i + k].pseudonyms[0] for k in range(len(around))}
+        assert len(new) == 1 and value not in new, value
+        for k, a in enumerate(around):
+            assert rows[100 * i + k].text == a.format(*new)
+        shape = [re.sub(r"\d+" if value == "8-2-2001" else r"\d", "0", x) for x in (value, *new)]
+        assert shape[0] == shape[1]
+    digits = {re.sub(r"\D", "", rows[100 * i].pseudonyms[0])[-10:] for i in range(4, 9)}
+    assert len(digits) == 1
+
+
+def test_numbers_beside_a_card_do_not_hide_it(spark):
+    # All values are made up for the test.
+    card, other = "4111 1111 1111 1111", "5500-0000-0000-0004"
+    texts = {1: f"{card} 12/27", 2: f"order 5521 {card} 123", 3: f"{card} {other}", 4: f"{card} 2027",
+             5: "4111111111111111,5500000000000004", 6: "pi 3.14159265358979 4111 1111 1111 1112",
+             7: f"2001-02-28 {card}"}
+    rows = {r.doc_id: r for r in pseudonymise(frame(spark, texts), "k").collect()}
+    for i in (1, 2, 3, 4, 7):
+        assert card not in rows[i].text and other not in rows[i].text
+        assert len(rows[i].text) == len(texts[i])
+    assert rows[1].text.endswith(" 12/27") and "2001-02-28" not in rows[7].text
+    assert len(rows[3].pseudonyms) == len(rows[5].pseudonyms) == 2
+    assert rows[6].text == texts[6]
+
+
 def test_feistel_network_is_a_permutation(spark):
     pairs = spark.range(77).select(permute(F.floor(F.col("id") / 11), F.col("id") % 11, (7, 11), "k").alias("p"))
     assert pairs.distinct().count() == 77
