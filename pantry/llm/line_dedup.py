@@ -17,7 +17,6 @@ from pantry.llm.components import stored
 MAX_EDITS = 1
 #: Shorter lines are only compared exactly: a few edits would turn one into another.
 MIN_CHARS = 20
-MAX_CHARS = 32_000
 #: Letters counted to rule out pairs: an edit changes these counts by two in total at most.
 COUNTED = ("e", "n", "a", "t")
 
@@ -47,10 +46,12 @@ def _key(line: Column, length: Column, i: int, moved: Column, max_edits: int) ->
 
 
 def _letter_counts(line: Column) -> Column:
-    """How often each of ``COUNTED`` occurs, 16 bits each; NULL where near copies don't count."""
-    packed = sum(((F.octet_length(line) - F.octet_length(F.replace(line, F.lit(c), F.lit(""))))
-                  .cast("long") * (1 << 16 * i) for i, c in enumerate(COUNTED)), F.lit(0))
-    return F.when(F.length(line).between(MIN_CHARS, MAX_CHARS), packed)
+    """How often each of ``COUNTED`` occurs, modulo 65,536; NULL where near copies don't count."""
+    packed = F.lit(0).cast("long")
+    for i, c in enumerate(COUNTED):
+        n = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(c), F.lit("")))
+        packed = packed.bitwiseOR(F.shiftleft(n.cast("long").bitwiseAND(0xFFFF), 16 * i))
+    return F.when(F.length(line) >= MIN_CHARS, packed)
 
 
 def _near_copies(each: DataFrame, lines: DataFrame, own: list[int], max_edits: int) -> DataFrame:
@@ -67,7 +68,12 @@ def _near_copies(each: DataFrame, lines: DataFrame, own: list[int], max_edits: i
     def count(side: str, i: int) -> Column:
         return F.shiftrightunsigned(f"{side}.counts", 16 * i).bitwiseAND(0xFFFF)
 
-    apart = sum((F.abs(count("a", i) - count("b", i)) for i in range(len(COUNTED))), F.lit(0))
+    def distance(i: int) -> Column:
+        """The shorter way round the circle of 65,536 counts, never more than the true difference."""
+        way = F.abs(count("a", i) - count("b", i))
+        return F.least(way, 0x10000 - way)
+
+    apart = sum((distance(i) for i in range(len(COUNTED))), F.lit(0))
     pairs = stored(keyed(keys).alias("a").join(
         keyed([keys[i] for i in own]).alias("b"), (F.col("a.key") == F.col("b.key"))
         & (F.col("a.line_id") != F.col("b.line_id")) & (apart <= 2 * max_edits)
@@ -90,7 +96,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS, id_col: str = "doc_
     Earlier means in a document with a smaller id, or further up in the same one; of near
     copies that begin in one document, the smaller hash counts as earlier.  Lines without a
     letter, digit or other visible character always stay.  Near copies are looked for among
-    lines of ``MIN_CHARS`` to 32,000 characters.
+    lines of at least ``MIN_CHARS`` characters.
 
     Returns the input rows with ``text_col`` rebuilt from the kept lines, ``n_lines`` and
     ``n_removed_lines``.  A NULL text stays NULL without lines; a document that loses all its

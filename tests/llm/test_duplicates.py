@@ -52,6 +52,13 @@ def test_repeated_and_nearly_repeated_lines_go(spark):
     assert found[2].n_removed_lines == 2 and found[3].lang == "en"
 
 
+def test_near_copies_of_very_long_lines_go(spark):
+    apples, letters = "ten apples " * 3_100, "t" * 65_535 + "x" * 20
+    texts = {0: apples, 1: apples.replace("ten", "tin", 1), 2: letters, 3: "t" + letters}
+    found = {r.doc_id: r.n_removed_lines for r in dedup_lines(frame(spark, texts)).collect()}
+    assert found == {i: i % 2 for i in texts}
+
+
 @pytest.mark.parametrize("operator", [similar_groups, remove_repeats, dedup_lines])
 def test_empty_table(spark, operator):
     assert operator(frame(spark, {1: "x"}).where("false")).isEmpty()
