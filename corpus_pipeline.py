@@ -37,7 +37,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without lines that repeat earlier ones; those with nothing left go."""
     cut = dedup_lines(docs)
-    return cut.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S")).withColumn(
+    return cut.where((F.coalesce("n_removed_lines", F.lit(0)) == 0) | F.col("text").rlike(r"\S")).withColumn(
         "n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
