@@ -73,17 +73,19 @@ def _scan(shards: list[Broadcast], window: int
         built: dict[int, ahocorasick.Automaton] = {}
         for batch in batches:
             texts = utf8(batch.column(1))
-            counts = [0] * len(texts)
+            counts, folded = [], []
+            for text in texts:
+                words = normalised_words(text)
+                counts.append(len(words))
+                folded.append(f" {b' '.join(words).decode()} ")
             hits: list[np.ndarray] = [np.empty(0, bool)] * len(texts)
             items: list[set[str]] = [set() for _ in texts]
             for k, shard in enumerate(shards):
                 if k not in built:
                     built.clear()  # one automaton in memory at a time
                     built[k] = compile_items(shard.value, window)
-                for i, text in enumerate(texts):
-                    words = normalised_words(text)
-                    counts[i] = len(words)
-                    hit, ids = hit_words(f" {b' '.join(words).decode()} ", built[k])
+                for i, text in enumerate(folded):
+                    hit, ids = hit_words(text, built[k])
                     if ids:
                         hits[i] = hit | hits[i] if len(hits[i]) else hit
                         items[i] |= ids

@@ -59,6 +59,13 @@ def test_items_are_found_and_mapped_to_the_original(spark):
     assert found[20].n_words == len(words)
 
 
+def test_words_are_counted_without_a_benchmark(spark):
+    items = spark.createDataFrame([(1, ""), (2, None)], "item_id int, text string")
+    for benchmark in (items, items.where("false")):
+        found = find_items(frame(spark, {1: "one, two three", 2: None}), benchmark).collect()
+        assert {r.doc_id: (r.n_words, r.n_hit) for r in found} == {1: (3, 0), 2: (0, 0)}
+
+
 def test_quality_measures_equal_a_plain_count(spark):
     texts = invented_texts()
     docs = frame(spark, texts).withColumnRenamed("key", "n_words")
