@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from pantry.llm.line_dedup import dedup_lines
@@ -52,6 +54,22 @@ def test_repeated_and_nearly_repeated_lines_go(spark):
     assert found[2].n_removed_lines == 2 and found[3].lang == "en"
 
 
+def test_longer_lines_may_differ_in_more_words(spark):
+    rng = random.Random(11)
+    lines, gone = [], {}
+    for size in (11, 12, 13, 40, 62, 63, 64, 65, 100, 254, 256, 258, 400):
+        for edits in range(5):
+            words = ["".join(rng.choices("abcdefghij", k=rng.randint(3, 9))) for _ in range(size)]
+            copy = list(words)
+            for place in sorted(rng.sample(range(0, size, 2), edits), reverse=True):
+                copy[place:place + 1] = rng.choice([["replaced"], [copy[place], "added"], []])
+            allowed = sum(max(len(copy), size) >= least for least in (12, 64, 256))
+            gone[len(lines) + 1] = int(edits <= allowed)
+            lines += [" ".join(words), " ".join(copy)]
+    found = {r.doc_id: r.n_removed_lines for r in dedup_lines(frame(spark, dict(enumerate(lines)))).collect()}
+    assert found == {i: gone.get(i, 0) for i in range(len(lines))}
+
+
 def test_near_copies_of_very_long_lines_go(spark):
     apples, letters = "ten apples " * 3_100, "t" * 65_535 + "x" * 20
     texts = {0: apples, 1: apples.replace("ten", "tin", 1), 2: letters, 3: "t" + letters}
