@@ -1,15 +1,13 @@
-"""A hierarchical Pitman-Yor language model, sampled and applied block by block.
+"""A hierarchical Pitman-Yor bigram model, sampled and applied block by block.
 
-Each context is a Chinese restaurant whose customers are the words that follow it, and all
-contexts share one parent restaurant: a table opened in a context sends one customer there.  A
-new table of the parent is a word never seen before, so unseen words get the mass that the
-training text shows they deserve.  A context is the latest of the corpus's ``CONTEXTS`` most
-frequent words, which keeps the model about as large as the vocabulary.
+Each word is a Chinese restaurant whose customers are the words that follow it, and all of them
+share one parent restaurant: a table opened after a word sends one customer there.  A new table
+of the parent is a word never seen before, so unseen words get the mass that the training text
+shows they deserve.
 
 Neither the model nor the vocabulary ever lies on one machine.  Documents are dealt to blocks of
-bounded size; a block asks for the words it holds and gets their counts and probabilities back.
-Words are sampled independently given the restaurants' totals, which are refreshed between
-rounds.
+bounded size; a block counts its pairs of words and gets their probabilities back.  Pairs are
+seated independently given the restaurants' totals, which are refreshed between rounds.
 """
 
 from __future__ import annotations
@@ -20,57 +18,36 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from pantry.llm.components import stored
-from pantry.llm.words import utf8, word_hashes
+from pantry.llm.words import mix, utf8, word_hashes
 
-CONTEXTS = 4
-BLOCK_CHARS = 40_000_000
-#: Rounds that refresh the totals, Gibbs sweeps in each, and how many of the last are averaged.
-ROUNDS, SWEEPS, AVERAGED = 2, 8, 5
+BLOCK_CHARS = 16_000_000
+#: Rounds that refresh the totals, and how many seatings are averaged in each.
+ROUNDS, AVERAGED = 2, 5
 STRENGTH = 1.0
-END = np.uint64(1)  # the token that closes every text
-COUNTS = [f"n{k}" for k in range(CONTEXTS + 1)]
-CHANCES = [f"p{k}" for k in range(CONTEXTS + 1)]
-
-
-def tokens(words: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of a text and the context of each: the last frequent word before it, or 0."""
-    kind = np.zeros(len(words) + 1, np.int64)
-    for k, word in enumerate(frequent):
-        kind[1:][words == word] = k + 1
-    latest = np.maximum.accumulate(np.where(kind > 0, np.arange(len(kind)), 0))
-    return np.append(words, END), kind[latest]
-
-
-def _frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        words, counts = np.unique(np.concatenate(
-            [np.empty(0, np.uint64), *word_hashes(utf8(batch.column(0)), lower=True)]),
-            return_counts=True)
-        most = np.argsort(-counts, kind="stable")[:20 * CONTEXTS]
-        yield pa.RecordBatch.from_arrays([pa.array(words[most].astype(np.int64)),
-                                          pa.array(counts[most])], ["word", "n"])
-
-
-def _count_words(frequent: np.ndarray) -> Callable[[tuple, pa.Table], pa.Table]:
-    """Per distinct token of a block, how often training texts have it in each context."""
-    def run(key: tuple, block: pa.Table) -> pa.Table:
-        learnt = block["learnt"].to_pylist()
-        texts = block["text"].combine_chunks()
-        held = [tokens(w, frequent) for w in word_hashes(utf8(texts), lower=True)]
-        words = np.concatenate([h[0] for h in held])
-        context = np.concatenate([h[1] for h in held])
-        weight = np.repeat(np.array(learnt, np.float64), [len(h[0]) for h in held])
-        distinct, place = np.unique(words, return_inverse=True)
-        counts = np.bincount(place * (CONTEXTS + 1) + context, weight,
-                             len(distinct) * (CONTEXTS + 1)).reshape(-1, CONTEXTS + 1)
-        return pa.table([pa.array(np.full(len(distinct), key[0].as_py(), np.int32)),
-                         pa.array(distinct.astype(np.int64)),
-                         *[pa.array(c.astype(np.int64)) for c in counts.T]],
-                        names=["block", "word", *COUNTS])
-    return run
+START, END = np.uint64(0), np.uint64(1)  # what precedes a text, and the token that closes it
+
+
+def tokens(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of a text and the context of each: the word before it."""
+    return np.append(words, END), np.append(START, words)
+
+
+def pair_ids(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(context) + word
+
+
+def _count_pairs(key: tuple, block: pa.Table) -> pa.Table:
+    """Per distinct pair of a block, how often its training texts have it."""
+    held = [tokens(w) for w in word_hashes(utf8(block["text"].combine_chunks()), lower=True)]
+    word, context = (np.concatenate(x) for x in zip(*held))
+    weight = np.repeat(block["learnt"].to_numpy().astype(np.float64), [len(h[0]) for h in held])
+    _, first, place = np.unique(pair_ids(context, word), return_index=True, return_inverse=True)
+    return pa.table([pa.array(np.full(len(first), key[0].as_py(), np.int32)),
+                     pa.array(context[first].view(np.int64)), pa.array(word[first].view(np.int64)),
+                     pa.array(np.bincount(place, weight, len(first)).astype(np.int64))],
+                    names=["block", "context", "word", "n"])
 
 
 def seat(counts: np.ndarray, new_table: np.ndarray, discount: float,
@@ -90,77 +67,50 @@ def seat(counts: np.ndarray, new_table: np.ndarray, discount: float,
     return tables
 
 
-def sample_tables(counts: np.ndarray, totals: dict, random: np.random.Generator
-                  ) -> Iterator[np.ndarray]:
-    """Gibbs sweeps over the seating of words (rows) in contexts (columns)."""
-    tables = np.minimum(counts, 1).astype(np.float64)
-    back_off = STRENGTH + totals["discount"] * totals["tables"]
-    for _ in range(SWEEPS):
-        for k in range(counts.shape[1]):
-            parent = (tables.sum(1) - totals["parent_discount"]) / (
-                STRENGTH + totals["tables"].sum())
-            tables[:, k] = seat(counts[:, k], back_off[k] * np.maximum(parent, 0),
-                                totals["discount"], random)
-        yield tables
-
+def parent_chance(word_tables, tables, discount):
+    """Probability of a word in the parent restaurant, for numbers, arrays or columns."""
+    return (word_tables - discount) / (STRENGTH + tables)
 
-def predictive(counts: np.ndarray, tables: np.ndarray, totals: dict) -> np.ndarray:
-    """Probability of each word in each context; a word without customers is the unseen one."""
-    customers = STRENGTH + totals["customers"]
-    parent_total = STRENGTH + totals["tables"].sum()
-    parent = np.where(counts.sum(1) > 0, tables.sum(1) - totals["parent_discount"],
-                      STRENGTH + totals["parent_discount"] * totals["words"]) / parent_total
-    back_off = (STRENGTH + totals["discount"] * totals["tables"]) / customers
-    return (counts - totals["discount"] * tables) / customers + back_off * parent[:, None]
 
+def unseen_chance(tables: float, words: int, discount: float) -> float:
+    """Probability that the parent restaurant gives to all words never seen."""
+    return (STRENGTH + discount * words) / (STRENGTH + tables)
 
-def _matrix(batch: pa.RecordBatch) -> np.ndarray:
-    return np.stack([batch[c].to_numpy() for c in COUNTS], axis=1)
 
+def chance(n, tables, customers, context_tables, parent, discount):
+    """Probability of a word after a context, for numbers, arrays or columns.
 
-def _generator(batch: pa.RecordBatch) -> np.random.Generator:
-    return np.random.default_rng(abs(int(batch["word"][0].as_py())) if batch.num_rows else 0)
-
-
-def _sum_tables(totals: dict) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tables in sample_tables(_matrix(batch), totals, _generator(batch)):
-                pass
-            yield pa.RecordBatch.from_arrays([pa.array([x]) for x in tables.sum(0)], COUNTS)
-    return run
+    ``n`` and ``tables`` belong to the pair, ``customers`` and ``context_tables`` to the context.
+    """
+    return (n - discount * tables + (STRENGTH + discount * context_tables) * parent) / (
+        STRENGTH + customers)
 
 
-def _predict(totals: dict) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _seat_pairs(discount: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = _matrix(batch)
-            chances = np.zeros(counts.shape)
-            for sweep, tables in enumerate(sample_tables(counts, totals, _generator(batch))):
-                if sweep >= SWEEPS - AVERAGED:
-                    chances += predictive(counts, tables, totals) / AVERAGED
+            random = np.random.default_rng(abs(batch["word"][0].as_py()) if batch.num_rows else 0)
+            n, weight = batch["n"].to_numpy(), batch["weight"].to_numpy()
+            tables = sum(seat(n, weight, discount, random) for _ in range(AVERAGED)) / AVERAGED
             yield pa.RecordBatch.from_arrays(
-                [batch["word"], pa.array(counts.sum(1)),
-                 *[pa.array(c.astype(np.float32)) for c in chances.T]], ["word", "n", *CHANCES])
+                [batch["context"], batch["word"], batch["n"], pa.array(tables, pa.float64())],
+                ["context", "word", "n", "tables"])
     return run
 
 
-def _score(frequent: np.ndarray, totals: dict) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    n_train, n_known = int(totals["customers"].sum()), totals["words"]
-
+def _score(n_train: int, n_words: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def run(block: pa.Table, known: pa.Table) -> pa.Table:
-        words = known["word"].to_numpy().astype(np.uint64)
-        order = np.argsort(words)
-        words, counts = words[order], known["n"].to_numpy()[order]
-        chances = np.log10(np.stack([known[c].to_numpy()[order] for c in CHANCES], axis=1)
-                           .astype(np.float64))
-        base = np.log10((counts + 1) / (n_train + n_known + 1))
+        ids = pair_ids(*(known[c].to_numpy().view(np.uint64) for c in ("context", "word")))
+        order = np.argsort(ids)
+        ids, counts = ids[order], known["word_n"].to_numpy()[order]
+        chances = np.log10(known["chance"].to_numpy()[order])
+        base = np.log10((counts + 1) / (n_train + n_words + 1))
         rows = []
-        for text in word_hashes(utf8(block["text"].combine_chunks()), lower=True):
-            text, context = tokens(text, frequent)
-            place = np.searchsorted(words, text)
-            rows.append((len(text), int((counts[place] > 0).sum()), float(base[place].sum()),
-                         float(chances[place, context].sum())))
+        for words in word_hashes(utf8(block["text"].combine_chunks()), lower=True):
+            word, context = tokens(words)
+            place = np.searchsorted(ids, pair_ids(context, word))
+            rows.append((len(word), int((counts[place] > 0).sum()), float(base[place].sum()),
+                         float(chances[place].sum())))
         sizes, seen, bases, scores = zip(*rows)
         return pa.table([block["id"], pa.array(sizes, pa.int64()), pa.array(seen, pa.int64()),
                          pa.array(np.full(len(rows), n_train)), pa.array(bases), pa.array(scores)],
@@ -183,41 +133,41 @@ def score_texts(docs: DataFrame, learnt_col: str, id_col: str = "doc_id",
     chars = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(chars // BLOCK_CHARS + 1)
                                               ).cast("int"))
-    top = texts.where("learnt").select("text").mapInArrow(_frequent_words, "word long, n long"
-                                                          ).groupBy("word").agg(F.sum("n").alias("n"))
-    frequent = np.array([r[0] for r in top.orderBy(F.desc("n"), "word").limit(CONTEXTS).collect()],
-                        np.int64).astype(np.uint64)
-
-    schema = "block int, word long, " + ", ".join(f"{c} long" for c in COUNTS)
-    same = Window.partitionBy("word")
-    asked = stored(blocks.groupBy("block").applyInArrow(_count_words(frequent), schema).select(
-        "block", "word", *[F.sum(c).over(same).alias(c) for c in COUNTS],
-        F.row_number().over(same.orderBy("block")).alias("turn")), "counts")
-    words = asked.where("turn = 1").drop("turn", "block")
-    total = sum((F.col(c) for c in COUNTS), F.lit(0))
-    pairs = sum(((F.col(c) > 0).cast("long") for c in COUNTS), F.lit(0))
-
-    def having(n: int):
-        return F.sum(sum(((F.col(c) == n).cast("long") for c in COUNTS), F.lit(0)))
-
-    sums = words.agg(*[F.sum(c) for c in COUNTS], *[F.count_if(F.col(c) > 0) for c in COUNTS],
-                     F.count_if(total > 0), having(1), having(2),
-                     F.count_if(pairs == 1), F.count_if(pairs == 2)).first()
-    sums = np.array([x or 0 for x in sums], np.float64)
-    size = CONTEXTS + 1
-    once, twice, alone, paired = sums[2 * size + 1:]
-    totals = {"customers": sums[:size], "tables": sums[size:2 * size], "words": int(sums[2 * size]),
-              "discount": (once + 1) / (once + 2 * twice + 2),
-              "parent_discount": (alone + 1) / (alone + 2 * paired + 2)}
+    asked = stored(blocks.groupBy("block").applyInArrow(
+        _count_pairs, "block int, context long, word long, n long"), "asked-pairs")
+    seated = stored(asked.where("n > 0").groupBy("context", "word").agg(
+        F.sum("n").alias("n"), F.lit(1.0).alias("tables")), "pairs")
+    once, twice = seated.agg(F.expr("count_if(n = 1)"), F.expr("count_if(n = 2)")).first()
+    discount = (once + 1) / (once + 2 * twice + 2)
+
+    def restaurants(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return (pairs.groupBy("context").agg(F.sum("n").alias("customers"),
+                                             F.sum("tables").alias("context_tables")),
+                stored(pairs.groupBy("word").agg(F.sum("n").alias("word_n"),
+                                                 F.sum("tables").alias("word_tables")), "words"))
+
+    contexts, words = restaurants(seated)
+    alone, paired, n_words, n_train, tables = (x or 0 for x in words.agg(
+        F.expr("count_if(word_tables = 1)"), F.expr("count_if(word_tables = 2)"), F.count("*"), F.sum("word_n"),
+        F.sum("word_tables")).first())
+    parent_discount = (alone + 1) / (alone + 2 * paired + 2)
     for _ in range(ROUNDS):
-        seated = words.mapInArrow(_sum_tables(totals), ", ".join(f"{c} double" for c in COUNTS))
-        totals = totals | {"tables": np.array(
-            [x or 0 for x in seated.agg(*[F.sum(c) for c in COUNTS]).first()], np.float64)}
-
-    chances = ", ".join(f"{c} float" for c in CHANCES)
-    model = words.mapInArrow(_predict(totals), f"word long, n long, {chances}")
-    answers = asked.select("block", "word").join(model, "word")
+        weight = (STRENGTH + discount * F.col("context_tables")) * parent_chance(
+            F.col("word_tables"), tables, parent_discount)
+        seated = stored(seated.join(contexts, "context").join(words, "word").select(
+            "context", "word", "n", weight.alias("weight")).mapInArrow(
+            _seat_pairs(discount), "context long, word long, n long, tables double"), "pairs")
+        contexts, words = restaurants(seated)
+        tables = words.agg(F.sum("word_tables")).first()[0] or 0
+
+    known = asked.select("block", "context", "word").join(seated, ["context", "word"], "left").join(
+        contexts, "context", "left").join(words, "word", "left").fillna(0)
+    parent = F.when(F.col("word_n") > 0, parent_chance(F.col("word_tables"), tables, parent_discount)
+                    ).otherwise(unseen_chance(tables, n_words, parent_discount))
+    answers = known.select("block", "context", "word", "word_n", chance(
+        *[F.col(c) for c in ("n", "tables", "customers", "context_tables")], parent, discount
+    ).alias("chance"))
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _score(frequent, totals),
+        _score(int(n_train), n_words),
         f"id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, "
         "score double").withColumnRenamed("id", id_col)

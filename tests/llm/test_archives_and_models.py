@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from pantry.llm.language_model import CONTEXTS, predictive, sample_tables, score_texts
+from pantry.llm.language_model import chance, parent_chance, score_texts, seat, unseen_chance
 from pantry.llm.pseudonyms import luhn_sum, permute, pseudonymise
 from pantry.llm.warc import encode_record, read_warc, records_in_range, write_warc
 from pantry.session import work_path
@@ -123,12 +123,21 @@ def test_model_scores_texts_it_never_saw_better_than_add_one(spark):
 
 def test_probabilities_of_a_context_sum_to_one():
     random = np.random.default_rng(1)
-    counts = random.geometric(0.3, (500, CONTEXTS + 1)) - 1
+    counts = random.geometric(0.3, (500, 5)) - 1
     counts = counts[counts.sum(1) > 0]
-    totals = {"customers": counts.sum(0).astype(float), "tables": np.minimum(counts, 1).sum(0).astype(float),
-              "words": len(counts), "discount": 0.6, "parent_discount": 0.5}
-    *_, tables = sample_tables(counts, totals, random)
-    totals["tables"] = tables.sum(0)
-    unseen = np.zeros((1, CONTEXTS + 1))
-    chances = predictive(counts, tables, totals).sum(0) + predictive(unseen, unseen, totals)[0]
+    tables = seat(counts, np.full(counts.shape, 0.4), 0.6, random)
+    parent = parent_chance(tables.sum(1), tables.sum(), 0.5)
+    unseen = unseen_chance(tables.sum(), len(counts), 0.5)
+    totals = counts.sum(0), tables.sum(0)
+    chances = chance(counts, tables, *totals, parent[:, None], 0.6).sum(0) + chance(0, 0, *totals, unseen, 0.6)
     assert np.allclose(chances, 1)
+
+
+def test_words_in_their_usual_order_score_higher(spark):
+    chain = [f"w{i}" for i in range(50)]
+    texts = {i: " ".join(chain[i % 40:i % 40 + 10]) for i in range(80)}
+    texts |= {100: " ".join(chain[5:20]), 101: " ".join(chain[19:4:-1])}
+    docs = frame(spark, texts).withColumn("learnt", F.col("doc_id") < 100)
+    found = {r.doc_id: r for r in score_texts(docs, "learnt").collect()}
+    assert math.isclose(found[100].base_score, found[101].base_score)
+    assert found[100].score > found[101].score + 5
