@@ -19,6 +19,7 @@ from pantry.llm.ngram_join import similar_groups
 from pantry.llm.pseudonyms import pseudonymise
 from pantry.llm.quality_rules import apply_rules
 from pantry.llm.substring_dedup import remove_repeats
+from pantry.llm.suffix_dedup import remove_repeated_bytes
 from pantry.llm.toxicity import fit_toxicity, score_toxicity
 from pantry.llm.warc import read_warc, write_warc
 from pantry.session import work_path
@@ -107,6 +108,12 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
                       .alias("kept_sha256"))
 
 
+def repeated_byte_strings(spark: SparkSession, root: str) -> DataFrame:
+    """How many bytes of every document repeat earlier ones, with a digest of what is left."""
+    cut = remove_repeated_bytes(read_table(spark, root, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Language-model score of every document; a seventh of the ids is never learnt from."""
     docs = read_table(spark, root, "documents").withColumn("learnt", ~_held_out(7))
