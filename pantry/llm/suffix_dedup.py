@@ -27,8 +27,10 @@ from pantry.llm.words import chunks, mix, utf8
 
 WINDOW = 50
 PHRASE = 20
-#: Bytes of text that are hashed at once, and that one bucket of phrases stands for.
+#: Bytes of text in a block, and that one bucket of phrases stands for.
 BLOCK_BYTES = 8_000_000
+#: Bytes hashed at once: few enough for the working arrays to stay in a core's cache.
+HASHED_BYTES = 1 << 16
 #: A phrase held by more blocks is compared window by window, spread over all buckets.
 COMMON = 100_000
 SYMBOL = 8
@@ -103,7 +105,9 @@ def stretches(texts: list[bytes], window: int = WINDOW) -> tuple[np.ndarray, ...
         return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64), np.empty(0, np.int64))
     n = len(joined) - PHRASE + 1
     parts = [np.ndarray((n,), "<u8", joined, at, (1,)) for at in (0, 8, PHRASE - 8)]
-    hashes = mix(sum(part * factor for part, factor in zip(parts, _FACTORS)))
+    hashes = sum(part * factor for part, factor in zip(parts, _FACTORS))
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= _FACTORS[0]
     least, width = (hashes & _ORDER) | np.arange(n, dtype=np.uint64), 1
     while width < window - PHRASE + 1:
         step = min(width, window - PHRASE + 1 - width)
@@ -123,7 +127,7 @@ def stretches(texts: list[bytes], window: int = WINDOW) -> tuple[np.ndarray, ...
 
 def _all_stretches(texts: list[bytes], window: int) -> list[np.ndarray]:
     found, done = [stretches([], window)], 0
-    for part in chunks(texts):
+    for part in chunks(texts, HASHED_BYTES):
         owner, *rest = stretches(part, window)
         found.append((owner + done, *rest))
         done += len(part)
@@ -174,7 +178,7 @@ def _bucket(phrase: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _codes(column: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint32)
 
 
 def _phrases(buckets: int, window: int) -> Callable[[tuple, pa.Table], pa.Table]:
@@ -187,7 +191,8 @@ def _phrases(buckets: int, window: int) -> Callable[[tuple, pa.Table], pa.Table]
         codes = phrase[new]
         twice = np.zeros(len(codes), bool)
         twice[np.cumsum(new)[1:][~new[1:] & (owner[1:] != owner[:-1])] - 1] = True
-        bucket = _bucket(codes, buckets)
+        # half of the hash does: a chance match only brings a stretch that later turns out single
+        bucket, codes = _bucket(codes, buckets), codes.astype(np.uint32)
         used = np.unique(bucket)
         return pa.table([pa.array([key[0].as_py()] * len(used), pa.int32()), pa.array(used, pa.int32()),
                          pa.array([codes[bucket == b].tobytes() for b in used], pa.binary()),
@@ -201,9 +206,9 @@ def _recurring(common: int) -> Callable[[pa.Table], pa.Table]:
     def run(bucket: pa.Table) -> pa.Table:
         codes, blocks = np.unique(_codes(bucket["phrases"]), return_counts=True)
         found = np.union1d(codes[blocks > 1], _codes(bucket["twice"])), codes[blocks > common]
-        own = [np.frombuffer(p, np.uint64) for p in bucket["phrases"].to_pylist()]
+        own = [np.frombuffer(p, np.uint32) for p in bucket["phrases"].to_pylist()]
         return pa.table([bucket["block"], *[
-            pa.array([np.intersect1d(p, some, assume_unique=True).tobytes() for p in own], pa.binary())
+            pa.array([p[np.isin(p, some)].tobytes() for p in own], pa.binary())
             for some in found]], names=["block", "wanted", "common"])
     return run
 
@@ -221,9 +226,9 @@ def _recurring_stretches(buckets: int, window: int) -> Callable[[tuple, pa.Table
         order = np.argsort(ids, kind="stable")
         texts, ids = [texts[k] for k in order], ids[order]
         found = _all_stretches(texts, window)
-        recurs = np.isin(found[3], _codes(asked["wanted"]))
+        recurs = np.isin(found[3].astype(np.uint32), _codes(asked["wanted"]))
         owner, start, windows, phrase, offset = (c[recurs] for c in found)
-        common = np.isin(phrase, _codes(asked["common"]))
+        common = np.isin(phrase.astype(np.uint32), _codes(asked["common"]))
         if common.any():  # one stretch for every window, filed under its own text
             times = np.where(common, windows, 1)
             row = np.repeat(np.arange(len(owner)), times)
@@ -240,6 +245,12 @@ def _recurring_stretches(buckets: int, window: int) -> Callable[[tuple, pa.Table
             held.append(text if first == o else None)
             if common[k]:
                 bucket[k] = crc32(text) % buckets
+        # copies that follow one another in a text travel as one
+        copy = np.array([h is None for h in held], bool)
+        goes_on = copy[1:] & copy[:-1] & (owner[1:] == owner[:-1]) & (start[1:] == (start + windows)[:-1])
+        rows = np.flatnonzero(np.append(np.ones(min(1, len(owner)), bool), ~goes_on))
+        windows = np.add.reduceat(windows, rows) if len(rows) else windows
+        bucket, owner, start, offset, held = bucket[rows], owner[rows], start[rows], offset[rows], [held[k] for k in rows]
         return pa.table([pa.array(bucket, pa.int32()), pa.array(np.full(len(owner), key[0].as_py()), pa.int32()),
                          pa.array(ids[owner], pa.int64()), *map(pa.array, (start, windows, offset)),
                          pa.array(held, pa.binary())],

@@ -78,12 +78,12 @@ def _chunk_hashes(texts: list[bytes]) -> list[np.ndarray]:
     return np.split(hashes, np.searchsorted(starts, limits[:-1]))
 
 
-def chunks(texts: list[bytes]) -> Iterator[list[bytes]]:
-    """The texts in order, in lists of about CHUNK_BYTES (a longer text stands alone)."""
+def chunks(texts: list[bytes], limit: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
+    """The texts in order, in lists of about ``limit`` bytes (a longer text stands alone)."""
     held: list[bytes] = []
     size = 0
     for text in texts:
-        if held and size + len(text) > CHUNK_BYTES:
+        if held and size + len(text) > limit:
             yield held
             held, size = [], 0
         held.append(text)
