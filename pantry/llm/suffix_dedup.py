@@ -181,6 +181,13 @@ def _codes(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint32)
 
 
+def _among(codes: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which codes are in ``ordered``, at a cost that hardly depends on its size."""
+    if not len(ordered):
+        return np.zeros(len(codes), bool)
+    return ordered[np.minimum(np.searchsorted(ordered, codes), len(ordered) - 1)] == codes
+
+
 def _phrases(buckets: int, window: int) -> Callable[[tuple, pa.Table], pa.Table]:
     """The phrases of a block by bucket, and those that two of its documents hold."""
     def run(key: tuple, block: pa.Table) -> pa.Table:
@@ -208,8 +215,8 @@ def _recurring(common: int) -> Callable[[pa.Table], pa.Table]:
         found = np.union1d(codes[blocks > 1], _codes(bucket["twice"])), codes[blocks > common]
         own = [np.frombuffer(p, np.uint32) for p in bucket["phrases"].to_pylist()]
         return pa.table([bucket["block"], *[
-            pa.array([p[np.isin(p, some)].tobytes() for p in own], pa.binary())
-            for some in found]], names=["block", "wanted", "common"])
+            pa.array([p[_among(p, some)].tobytes() for p in own], pa.binary()) for some in found]],
+            names=["block", "wanted", "common"])
     return run
 
 
