@@ -10,19 +10,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pantry.operators import associations as AS
+from pantry.operators import audits as AU
 from pantry.operators import baskets as BK
 from pantry.operators import features as FT
 from pantry.operators import filters as FL
 from pantry.operators import lookup as LK
 from pantry.operators import neighbours as NB
+from pantry.operators import recipe_groups as RG
 from pantry.operators import recipes as RC
 from pantry.operators import reports as RP
 from pantry.operators import search as SE
+from pantry.operators import search_report as SR
 from pantry.operators import similarity as SM
+from pantry.operators import standing as ST
 from pantry.operators import vectors as VC
 from pantry.plans import features as PF
 from pantry.plans import loads as LD
 from pantry.plans import model as MD
+from pantry.plans import refresh as RF
 from pantry.schema import DELTA_LINES_SCHEMA, EXPORT_SCHEMA
 from pantry.session import work_path
 from pantry.sources import export as EX
@@ -157,6 +163,11 @@ def fulltext_search(spark: SparkSession, root: str) -> DataFrame:
     return SE.fulltext_search(_cat(spark, root), read_table(spark, root, "search_log"))
 
 
+def fulltext_search_filtered(spark: SparkSession, root: str) -> DataFrame:
+    return SE.fulltext_search(_cat(spark, root), read_table(spark, root, "search_log"),
+                              grade="a", brand="verel")
+
+
 def browse_country(spark: SparkSession, root: str) -> DataFrame:
     return SE.browse_country(_cat(spark, root), read_table(spark, root, "search_log"))
 
@@ -384,6 +395,47 @@ def search_diversity_report(spark: SparkSession, root: str) -> DataFrame:
         "query_id", "size", "categories", "brands", "grades", "diversity", "mean_diversity")
 
 
+def search_log_daily_stats(spark: SparkSession, root: str) -> DataFrame:
+    return SR.search_log_daily_stats(_cat(spark, root), read_table(spark, root, "search_log"))
+
+
+# comparisons across the catalogue --------------------------------------------------------
+
+def same_recipe_groups(spark: SparkSession, root: str) -> DataFrame:
+    return RG.same_recipe_groups(_cat(spark, root))
+
+
+def ingredient_associations(spark: SparkSession, root: str) -> DataFrame:
+    return AS.ingredient_associations(_cat(spark, root))
+
+
+def compared_together(spark: SparkSession, root: str) -> DataFrame:
+    return AS.compared_together(_cat(spark, root), read_table(spark, root, "basket_lines"))
+
+
+def category_standing(spark: SparkSession, root: str) -> DataFrame:
+    return ST.category_standing(_cat(spark, root))
+
+
+def undeclared_allergens(spark: SparkSession, root: str) -> DataFrame:
+    return AU.undeclared_allergens(_cat(spark, root))
+
+
+def nutrient_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Write implausible products to a quarantine table and the others to the load's input."""
+    base, catalog = work_path(spark, "outliers", unique=True), _cat(spark, root)
+    AU.nutrient_outliers(catalog).write.parquet(f"{base}/quarantine")
+    AU.plausible_products(catalog).write.parquet(f"{base}/accepted")
+    return spark.read.parquet(f"{base}/quarantine")
+
+
+def brand_normalisation(spark: SparkSession, root: str) -> DataFrame:
+    """Write the brand dimension and give each product its canonical brand from it."""
+    path = work_path(spark, "brands", unique=True)
+    AU.brand_dimension(_cat(spark, root)).write.parquet(path)
+    return AU.normalised_brands(_cat(spark, root), spark.read.parquet(path))
+
+
 # sources, loads and written tables ------------------------------------------------------
 
 def standardize_records(spark: SparkSession, root: str) -> DataFrame:
@@ -396,6 +448,12 @@ def load_new_products(spark: SparkSession, root: str) -> DataFrame:
                                   _cat(spark, root), f"{base}/products", f"{base}/report")
 
 
+def refresh_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    table = work_path(spark, "refreshed", unique=True)
+    return RF.refresh_catalogue(spark, read_table(spark, root, "food_dump", EXPORT_SCHEMA), table,
+                                _cat(spark, root))
+
+
 def read_delta_records(spark: SparkSession, root: str) -> DataFrame:
     return EX.read_delta_records(read_table(spark, root, "delta_lines", DELTA_LINES_SCHEMA))
 

@@ -9,14 +9,16 @@ nothing: the load is idempotent.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pantry.schema import RECORD_COLUMNS
+from pantry.schema import CATALOG_SCHEMA, RECORD_COLUMNS
 from pantry.session import wide_plans
 from pantry.sources.export import (good_delta_records, modified_at, quarantine_malformed_lines,
                                    standardize_records)
+from pantry.sources.versions import append_to_table, latest_version, read_version
 from pantry.streaming.sinks import path_exists
 
 DEFAULT_LOAD_TIME = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -53,43 +55,47 @@ def new_delta_products(lines: DataFrame, catalog: DataFrame,
     return stamp(latest, load_time)
 
 
-def load_report(spark: SparkSession, total: int, errors: int, standard: int,
-                inserted: int) -> DataFrame:
-    """One row of counts; errors, dropped, inserted and skipped rows add up to the total."""
-    return spark.createDataFrame(
-        [(total, errors, total - errors - standard, inserted, standard - inserted)],
-        "total_rows long, errors long, dropped_rows long, inserted_rows long, skipped_rows long")
+REPORT_SCHEMA = ("total_rows long, errors long, dropped_rows long, inserted_rows long, "
+                 "skipped_rows long, stored_rows long")
 
 
-def _known_codes(spark: SparkSession, catalog: DataFrame, target: str) -> DataFrame:
-    codes = catalog.select("code")
-    return codes.union(spark.read.parquet(target).select("code")) \
-        if path_exists(spark, target) else codes
+def write_report(spark: SparkSession, path: str, target: str, total: int, errors: int,
+                 standard: int) -> None:
+    """Write one row of counts; errors, dropped, inserted and skipped rows add up to the total.
+
+    Inserted rows are those stored since the last report.  So rows that a load appended before it
+    was stopped are reported by the run that repeats it.
+    """
+    before = 0
+    if path_exists(spark, path):
+        before = spark.read.schema(REPORT_SCHEMA).parquet(path).agg(F.max("stored_rows")).first()[0] or 0
+    stored_rows = read_version(spark, target, CATALOG_SCHEMA).count()
+    inserted = stored_rows - before
+    spark.createDataFrame(
+        [(total, errors, total - errors - standard, inserted, standard - inserted, stored_rows)],
+        REPORT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
 
 
-def _append(rows: DataFrame, target: str) -> int:
-    """Append ``rows`` to the table at ``target`` and count them."""
-    rows = rows.cache()
-    inserted = rows.count()
-    rows.write.mode("append").parquet(target)
-    rows.unpersist()
-    return inserted
+def _append_missing(catalog: DataFrame, target: str, new_rows: Callable[[DataFrame], DataFrame]) -> None:
+    """Append what ``new_rows`` finds beyond the codes of ``catalog`` and ``target``."""
+    spark = catalog.sparkSession
+    version = latest_version(spark, target)
+    stored = read_version(spark, target, CATALOG_SCHEMA, version)
+    append_to_table(new_rows(catalog.select("code").union(stored.select("code"))), target, version)
 
 
 def append_new_products(spark: SparkSession, raw: DataFrame, catalog: DataFrame,
                         target: str, report_path: str,
                         load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    """Append the export's new codes to the table at ``target`` and return that table.
+    """Append the export's new codes to the versioned table at ``target`` and return that table.
 
     Codes already in ``catalog`` or in ``target`` are skipped, so rerunning after a stop
     appends only what is still missing.  A row of counts replaces the one at ``report_path``.
     """
     with wide_plans(spark):
-        inserted = _append(new_products(raw, _known_codes(spark, catalog, target), load_time),
-                           target)
-        load_report(spark, raw.count(), 0, standardize_records(raw).count(), inserted
-                    ).write.mode("overwrite").parquet(report_path)
-    return spark.read.parquet(target)
+        _append_missing(catalog, target, lambda known: new_products(raw, known, load_time))
+        write_report(spark, report_path, target, raw.count(), 0, standardize_records(raw).count())
+    return read_version(spark, target, CATALOG_SCHEMA)
 
 
 def ingest_delta(spark: SparkSession, lines: DataFrame, catalog: DataFrame, target: str,
@@ -98,10 +104,8 @@ def ingest_delta(spark: SparkSession, lines: DataFrame, catalog: DataFrame, targ
     """Quarantine malformed delta lines, append the new codes to ``target`` and return it."""
     with wide_plans(spark):
         quarantine_malformed_lines(lines).write.mode("overwrite").parquet(quarantine)
-        inserted = _append(new_delta_products(
-            lines, _known_codes(spark, catalog, target), load_time), target)
-        load_report(spark, lines.where(F.col("line_no") != 1).count(),
-                    spark.read.parquet(quarantine).count(),
-                    standardize_records(good_delta_records(lines)).count(), inserted
-                    ).write.mode("overwrite").parquet(report_path)
-    return spark.read.parquet(target)
+        _append_missing(catalog, target, lambda known: new_delta_products(lines, known, load_time))
+        write_report(spark, report_path, target, lines.where(F.col("line_no") != 1).count(),
+                     spark.read.parquet(quarantine).count(),
+                     standardize_records(good_delta_records(lines)).count())
+    return read_version(spark, target, CATALOG_SCHEMA)

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -61,6 +61,13 @@ def work_path(spark: SparkSession, name: str, unique: bool = False) -> str:
     return f"{checkpoint_root(spark)}/pantry/{name}{suffix}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared work folder and read back: lineage ends there."""
+    path = work_path(df.sparkSession, name, unique=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the SparkContext at the configured checkpoint folder for ``DataFrame.checkpoint``."""
     if spark.sparkContext.getCheckpointDir() is None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pantry.schema import CATALOG_COLUMNS, CATALOG_SCHEMA, EXPORT_SCHEMA
+from pantry.schema import CATALOG_COLUMNS, CATALOG_SCHEMA, EXPORT_COLUMNS, EXPORT_SCHEMA
 from pantry.streaming.sinks import path_exists
 
 
@@ -49,32 +49,38 @@ def conform(df: DataFrame) -> DataFrame:
         for f in CATALOG_SCHEMA.fields])
 
 
+#: How product files are written and read: every text survives, with its spaces and line breaks.
+TEXT_OPTIONS = {"header": True, "quote": '"', "escape": '"', "multiLine": True, "quoteAll": True,
+                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+FORMATS = {".parquet": "parquet", ".csv": "csv", ".tsv": "tsv", ".txt": "tsv"}
+SEPARATORS = {"csv": ",", "multiline_csv": ",", "tsv": "\t"}
+
+
 def read_products(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    """Products from Parquet, header CSV, a tab-separated export or multi-line CSV.
+    """Products from Parquet, or from comma- or tab-separated text with a header line.
 
-    ``fmt`` is 'parquet', 'csv', 'tsv' or 'multiline_csv'; by default it follows the file
-    extension.  A missing path or an unknown extension is an error.  Text files are read
-    with the fixed export schema (all strings), never an inferred one.
+    ``fmt`` is 'parquet', 'csv' or 'tsv'; by default it follows the file extension.  A missing path
+    or an unknown type is an error.  Text files are read with the fixed export schema (all strings),
+    never an inferred one, and an empty text is NULL.  As quoted values may hold line breaks, one
+    task reads a whole text file: deliver large exports as many files.
     """
     if not path_exists(spark, path):
         raise FileNotFoundError(path)
     if fmt is None:
-        ext = os.path.splitext(path.rstrip("/"))[1].lower()
-        fmt = {".parquet": "parquet", ".csv": "csv", ".tsv": "tsv", ".txt": "tsv"}.get(ext)
+        fmt = FORMATS.get(os.path.splitext(path.rstrip("/"))[1].lower())
         if fmt is None:
             raise ValueError(f"unknown product file extension: {path}")
-    reader = spark.read
     if fmt == "parquet":
-        return reader.parquet(path)
-    if fmt == "csv":
-        return reader.schema(EXPORT_SCHEMA).option("header", True).csv(path)
-    if fmt == "multiline_csv":
-        return (reader.schema(EXPORT_SCHEMA).option("header", True)
-                .option("multiLine", True).option("escape", '"').csv(path))
-    if fmt == "tsv":
-        return (reader.schema(EXPORT_SCHEMA).option("header", True).option("sep", "\t")
-                .option("quote", "\u0000").csv(path))
-    raise ValueError(f"unknown product format: {fmt}")
-
-
-__all__ = ["CATALOG_COLUMNS", "catalog", "conform", "read_products", "read_table", "select_columns"]
+        return spark.read.parquet(path)
+    if fmt not in SEPARATORS:
+        raise ValueError(f"unknown product format: {fmt}")
+    return spark.read.schema(EXPORT_SCHEMA).options(sep=SEPARATORS[fmt], **TEXT_OPTIONS).csv(path)
+
+
+def read_raw_products(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+    """Raw export rows: the 28 text columns of ``read_products``, '' read as NULL in every format."""
+    raw = read_products(spark, path, fmt)
+    return raw.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in EXPORT_COLUMNS])
+
+
+__all__ = ["CATALOG_COLUMNS", "catalog", "conform", "read_products", "read_raw_products", "read_table", "select_columns"]

@@ -17,7 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from pantry.schema import DELTA_LINES_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA
 from pantry.session import wide_plans
@@ -29,6 +29,10 @@ CURRENT_COLUMNS = ["code", "product_name", "ingredients_text", "brands", "main_c
                    "countries_tags", "nutriscore_grade", "energy_100g", "created_at",
                    "updated_at"]
 
+VERSION_SCHEMA = StructType(RECORD_SCHEMA.fields + [
+    StructField("modified", LongType()), StructField("file_name", StringType()),
+    StructField("line_no", LongType()), StructField("load_time", TimestampType())])
+
 
 def _now(_epoch: int) -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
@@ -54,10 +58,9 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, catalog_codes: DataFrame
 
 def current_table(spark: SparkSession, log: str) -> DataFrame:
     """Best version per code from the version log, with first and last load times."""
-    versions = read_batches(spark, log)
+    versions = read_batches(spark, log, VERSION_SCHEMA)
     if versions is None:
-        stamps = StructType([StructField(c, TimestampType()) for c in ("created_at", "updated_at")])
-        return spark.createDataFrame([], StructType(RECORD_SCHEMA.fields + stamps.fields))
+        versions = spark.createDataFrame([], VERSION_SCHEMA)
     order = [F.col("modified").desc_nulls_last(), F.col("file_name").desc(),
              F.col("line_no").desc()]
     by_code = Window.partitionBy("code")
