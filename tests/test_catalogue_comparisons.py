@@ -45,6 +45,11 @@ def invented_recipes(seed: int) -> dict[str, str | None]:
             if len(recipe) > 1 and rng.random() < 0.7:
                 recipe[rng.randrange(len(recipe))] = rng.choice(words)
             texts[f"g{group}-{k}"] = ", ".join(rng.sample(recipe, len(recipe)))
+    for size in (23, 24, 25, 29, 30, 31, 79, 80, 81, 99, 100, 101, 130):  # where longer lists meet in another way
+        recipe = [f"w{size}-{k}" for k in range(size)]
+        texts[f"l{size}"] = " ".join(recipe)
+        texts[f"m{size}"] = " ".join(recipe[size // 5:])
+        texts[f"n{size}"] = " ".join(recipe[:size - size // 5 - 1])
     for k in range(60):
         texts[f"x{k}"] = ", ".join([*words[:9], f"own{k}"])
     return texts
