@@ -186,14 +186,12 @@ def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS, id_col: str = "doc_
         near, "line_id", "left").where((F.col("n") > 1) | F.col("near")), "repeated-lines")
     gone = owned.select("line_id", "doc_id").join(marks, "line_id").where(
         (F.col("doc_id") != F.col("owner")) | F.col("near"))
-    by_doc = gone.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line_id").alias("_gone"))
-    split = F.split(text_col, "\n", -1)
+    by_doc = gone.groupBy("doc_id").agg(F.collect_set("line_id").alias("line_ids")).alias("gone")
+    split = F.split(F.col(f"docs.`{text_col}`"), "\n", -1)
     parts = F.transform(split, lambda x: F.struct(x.alias("line"), F.xxhash64(x).alias("id")))
-    kept = F.filter(parts, lambda x, i: ~F.coalesce(F.array_contains("_gone", x["id"]), F.lit(False)))
-    joined = docs.join(by_doc, docs[id_col] == F.col("_id"), "left")
-    return joined.select(
-        *[joined[c] for c in others if c != text_col],
-        F.size(split).alias("n_lines"), kept.alias("_kept")).select(
-        *[c for c in others if c != text_col],
-        F.array_join(F.col("_kept.line"), "\n").alias(text_col), "n_lines",
-        (F.col("n_lines") - F.size("_kept")).alias("n_removed_lines"))
+    kept = F.filter(parts, lambda x: ~F.coalesce(F.array_contains("gone.line_ids", x["id"]), F.lit(False)))
+    others.remove(text_col)
+    return docs.alias("docs").join(by_doc, F.col(f"docs.`{id_col}`") == F.col("gone.doc_id"), "left").select(
+        *[F.col(f"docs.`{c}`") for c in others], kept.alias(text_col), F.size(split).alias("n_lines")).select(
+        *others, F.array_join(F.col(text_col)["line"], "\n").alias(text_col), "n_lines",
+        (F.col("n_lines") - F.size(text_col)).alias("n_removed_lines"))

@@ -70,6 +70,30 @@ def test_longer_lines_may_differ_in_more_words(spark):
     assert found == {i: gone.get(i, 0) for i in range(len(lines))}
 
 
+def test_near_copies_equal_a_comparison_of_all_lines(spark):
+    """Made-up lines in groups, so that chains of copies end at lines that are no copies of the first."""
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    rng = random.Random(4)
+    lines = []
+    for _ in range(12):
+        words = ["".join(rng.choices("abcde", k=rng.randint(2, 6))) for _ in range(rng.choice([6, 12, 20]))]
+        for _ in range(rng.randint(2, 9)):
+            lines.append(" ".join(words))
+            words[rng.randrange(len(words))] = "".join(rng.choices("abcde", k=rng.randint(2, 6)))
+    rng.shuffle(lines)
+    gone = {i: int(any(a == b or (min(len(a), len(b)) >= 20 and distance(a, b) <= 1) or distance(
+        a.split(), b.split()) <= (max(a.count(" "), b.count(" ")) >= 11) for a in lines[:i])) for i, b in enumerate(lines)}
+    docs = frame(spark, dict(enumerate(lines))).selectExpr("*", "1 AS _id", "2 AS _gone", "3 AS _kept", "4 AS line_ids")
+    assert {r.doc_id: r.n_removed_lines for r in dedup_lines(docs).collect()} == gone and 0 < sum(gone.values()) < len(gone)
+
+
 def test_near_copies_of_very_long_lines_go(spark):
     apples, letters = "ten apples " * 3_100, "t" * 65_535 + "x" * 20
     texts = {0: apples, 1: apples.replace("ten", "tin", 1), 2: letters, 3: "t" + letters}
