@@ -26,11 +26,12 @@ from pantry.operators import similarity as SM
 from pantry.operators import standing as ST
 from pantry.operators import vectors as VC
 from pantry.plans import features as PF
+from pantry.plans import history as HI
 from pantry.plans import loads as LD
 from pantry.plans import model as MD
 from pantry.plans import refresh as RF
 from pantry.schema import DELTA_LINES_SCHEMA, EXPORT_SCHEMA
-from pantry.session import work_path
+from pantry.session import wide_plans, work_path
 from pantry.sources import export as EX
 from pantry.sources import sinks as SK
 from pantry.sources.catalog import read_table
@@ -472,6 +473,16 @@ def ingest_delta_files(spark: SparkSession, root: str) -> DataFrame:
                            f"{base}/report")
 
 
+def product_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write the history table, with malformed delta lines in a table beside it."""
+    base = work_path(spark, "history", unique=True)
+    lines = read_table(spark, root, "delta_lines", DELTA_LINES_SCHEMA)
+    EX.quarantine_malformed_lines(lines).write.parquet(f"{base}/quarantine")
+    with wide_plans(spark):
+        HI.product_history(_cat(spark, root), lines).write.parquet(f"{base}/versions")
+    return spark.read.parquet(f"{base}/versions")
+
+
 def export_products(spark: SparkSession, root: str) -> DataFrame:
     return SK.write_products(_cat(spark, root), work_path(spark, "export", unique=True))
 
