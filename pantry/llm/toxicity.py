@@ -133,18 +133,19 @@ def fit_logistic(features: list[np.ndarray], labels: np.ndarray, scale: np.ndarr
     return weights[:-1] * scale[:-1], float(weights[-1])
 
 
-def fit_toxicity(labelled: DataFrame, label_col: str = "toxic",
-                 text_col: str = "text") -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, label_col: str = "toxic", text_col: str = "text",
+                 id_col: str = "doc_id") -> ToxicityModel:
     """Fit on rows of ``text_col`` and a 0/1 ``label_col``; rows without a label are ignored.
 
-    About ``TRAINING_ROWS`` rows are used, chosen by a hash of the text.  With no labelled
+    About ``TRAINING_ROWS`` rows are used, chosen by a hash of the unique id, so that many equal or
+    missing texts don't all come along.  With no labelled
     rows, or none of one class, every text gets the smoothed share of toxic rows.
     """
-    rows = labelled.select(F.col(label_col).cast("int").alias("label"),
+    rows = labelled.select(F.xxhash64(id_col).alias("dealt"), F.col(label_col).cast("int").alias("label"),
                            F.col(text_col).alias("text")).where(F.col("label").isin(0, 1))
     n_rows = rows.count()
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(max(n_rows, 1))) < TRAINING_ROWS
-                        ).repartition(COUNTING_TASKS)
+    sample = rows.where(F.pmod("dealt", F.lit(max(n_rows, 1))) < TRAINING_ROWS
+                        ).drop("dealt").repartition(COUNTING_TASKS)
     counted = sample.mapInArrow(_count_features, "clean binary, toxic binary").collect()
     clean, toxic = (np.sum([np.frombuffer(r[k], np.int32) for r in counted]
                            or [np.zeros((1 << BUCKET_BITS) + 1)], axis=0, dtype=np.float64)

@@ -27,6 +27,8 @@ SPLIT_BYTES = 8 << 20
 READ_BYTES = 1 << 18
 COMPRESSION = 4
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: Tasks that share the splits of very many archives.
+MOST_PARTS = 50_000
 RECORDS = ("page_id string, url string, record_type string, refers_to string, "
            "payload_digest string, payload_bytes long, payload binary")
 
@@ -156,4 +158,6 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) ->
     files = spark.read.schema("name string, size long").parquet(f"{path}/files").where("size > 0")
     splits = files.select("*", F.explode(F.sequence(
         F.lit(0), F.col("size") - 1, F.lit(split_bytes))).alias("start"))
-    return splits.repartition(F.xxhash64("name", "start")).mapInArrow(run, RECORDS)
+    # a fixed number of parts: by their few bytes, adaptive execution would merge all splits into one
+    parts = min(max(splits.count(), 1), MOST_PARTS)
+    return splits.repartition(parts, F.xxhash64("name", "start")).mapInArrow(run, RECORDS)
