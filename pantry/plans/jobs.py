@@ -507,9 +507,10 @@ def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
     return PF.build_feature_table(_cat(spark, root), work_path(spark, "features", unique=True))
 
 
-def preprocess_products(spark: SparkSession, root: str) -> DataFrame:
+def preprocess_products(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
+    """Processed products; the TF-IDF model saved at ``model`` is used again if there is one."""
     base = work_path(spark, "preprocess", unique=True)
-    return PF.preprocess_products(spark, _cat(spark, root), f"{base}/out", f"{base}/model")
+    return PF.preprocess_products(spark, _cat(spark, root), f"{base}/out", model or f"{base}/model")
 
 
 def select_columns(spark: SparkSession, root: str) -> DataFrame:

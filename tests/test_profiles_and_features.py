@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pantry.operators import similarity as SM
 from pantry.operators import vectors as VC
 from pantry.operators.matching import substring_pairs
 from pantry.operators.reports import quality_profile
+from pantry.plans import jobs
 from pantry.plans.features import FEATURE_SCALE_COLUMNS, feature_table
+from pantry.schema import EXPORT_COLUMNS
+from pantry.session import work_path
+from pantry.sources.export import standardize_records
 
 
 @pytest.fixture(scope="module")
@@ -82,3 +87,23 @@ def test_substrings_are_found_for_short_long_and_absent_terms(spark):
     found = substring_pairs(spark.createDataFrame([(t,) for t in terms], "term string"), docs, ["code"])
     assert sorted(tuple(r) for r in found.collect()) == sorted(
         (t, i) for t in {t for t in terms if t} for i, text in texts.items() if text and t in text)
+
+
+def test_preprocessing_uses_the_saved_model_again(spark, sf001):
+    model = work_path(spark, "saved-model", unique=True)
+    first = jobs.preprocess_products(spark, sf001, model)
+    fitted = {r.term: r.idf for r in spark.read.parquet(f"{model}/vocabulary").collect()}
+    written = spark.read.format("binaryFile").load(f"{model}/vocabulary").agg(F.max("modificationTime")).first()[0]
+    assert first.count() == jobs.preprocess_products(spark, sf001, model).count() > 0
+    assert spark.read.format("binaryFile").load(f"{model}/vocabulary").agg(
+        F.max("modificationTime")).first()[0] == written and fitted
+
+
+def test_standard_records_are_trimmed_and_typed(spark):
+    """Made-up raw rows with the odd spellings of an export."""
+    rows = [(" 12.0 ", " Milk ", "en:a, en:b,", "1.5"), ("nan", "No code", None, "2"), (None,) * 4,
+            ("007", "nan", "", "12.5 g"), ("8", None, "en:c", " 3 ")]
+    raw = spark.createDataFrame(rows, "code string, product_name string, labels_tags string, fat_100g string")
+    raw = raw.select("*", *[F.lit(None).cast("string").alias(c) for c in EXPORT_COLUMNS if c not in raw.columns])
+    found = {r.code: (r.product_name, r.labels_tags, r.fat_100g) for r in standardize_records(raw).collect()}
+    assert found == {"12": ("Milk", ["en:a", "en:b"], 1.5), "007": (None, None, None), "8": (None, ["en:c"], 3.0)}
