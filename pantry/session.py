@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,12 +27,15 @@ RECOMMENDED_CONF = {
 # they run, which only skips inferring extra filters.
 WIDE_PLAN_CONF = {"spark.sql.constraintPropagation.enabled": "false"}
 
+# Once a step's table is written, nothing reads its shuffle files again.
+STORED_STEP_CONF = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @contextmanager
-def wide_plans(spark: SparkSession) -> Iterator[None]:
-    """Apply ``WIDE_PLAN_CONF`` to what runs inside, then restore the caller's settings."""
-    before = {k: spark.conf.get(k, None) for k in WIDE_PLAN_CONF}
-    for k, v in WIDE_PLAN_CONF.items():
+def settings(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
+    """Apply ``conf`` to what runs inside, then restore the caller's settings."""
+    before = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
         spark.conf.set(k, v)
     try:
         yield
@@ -41,6 +44,11 @@ def wide_plans(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
+def wide_plans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Run what is inside with ``WIDE_PLAN_CONF``."""
+    return settings(spark, WIDE_PLAN_CONF)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
@@ -62,9 +70,13 @@ def work_path(spark: SparkSession, name: str, unique: bool = False) -> str:
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared work folder and read back: lineage ends there."""
+    """``df`` written to the shared work folder and read back: lineage ends there.
+
+    The shuffle files of the step are dropped as soon as the table is complete.
+    """
     path = work_path(df.sparkSession, name, unique=True)
-    df.write.parquet(path)
+    with settings(df.sparkSession, STORED_STEP_CONF):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
