@@ -6,8 +6,13 @@ of the parent is a word never seen before, so unseen words get the mass that the
 shows they deserve.
 
 Neither the model nor the vocabulary ever lies on one machine.  Documents are dealt to blocks of
-bounded size; a block counts its pairs of words and gets their probabilities back.  Pairs are
-seated independently given the restaurants' totals, which are refreshed between rounds.
+bounded size.  A block sends its distinct pairs of words to be merged with those of other blocks,
+and gets back what it can't know by itself.  A pair seen once always has one table, so only pairs
+seen more often are seated and sent back; of the others a block needs word only where it holds
+them in texts that were not learnt from.
+
+Several chains of seatings are sampled side by side, and their probabilities are averaged.  Pairs
+are seated independently given the restaurants' totals, which are refreshed between rounds.
 """
 
 from __future__ import annotations
@@ -23,31 +28,91 @@ from pantry.llm.components import stored
 from pantry.llm.words import mix, utf8, word_hashes
 
 BLOCK_CHARS = 16_000_000
-#: Rounds that refresh the totals, and how many seatings are averaged in each.
-ROUNDS, AVERAGED = 2, 5
+#: Rounds that refresh the totals, and the chains of seatings that are averaged.
+ROUNDS, CHAINS = 2, 3
 STRENGTH = 1.0
-START, END = np.uint64(0), np.uint64(1)  # what precedes a text, and the token that closes it
+#: The context under which single words are counted.
+ALONE = np.uint64(0)
+#: The token that closes a text, and what the first word of a text follows.
+END = np.uint64(1)
 
 
 def tokens(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of a text and the context of each: the word before it."""
-    return np.append(words, END), np.append(START, words)
+    return np.append(words, END), np.append(END, words)
 
 
 def pair_ids(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(context) + word
 
 
-def _count_pairs(key: tuple, block: pa.Table) -> pa.Table:
-    """Per distinct pair of a block, how often its training texts have it."""
-    held = [tokens(w) for w in word_hashes(utf8(block["text"].combine_chunks()), lower=True)]
-    word, context = (np.concatenate(x) for x in zip(*held))
-    weight = np.repeat(block["learnt"].to_numpy().astype(np.float64), [len(h[0]) for h in held])
-    _, first, place = np.unique(pair_ids(context, word), return_index=True, return_inverse=True)
-    return pa.table([pa.array(np.full(len(first), key[0].as_py(), np.int32)),
-                     pa.array(context[first].view(np.int64)), pa.array(word[first].view(np.int64)),
-                     pa.array(np.bincount(place, weight, len(first)).astype(np.int64))],
-                    names=["block", "context", "word", "n"])
+class Block:
+    """The distinct words and pairs of a block of texts, and how often its training texts have them."""
+
+    def __init__(self, block: pa.Table):
+        held = [tokens(w) for w in word_hashes(utf8(block["text"].combine_chunks()), lower=True)]
+        self.sizes = np.array([len(word) for word, _ in held])
+        word, context = (np.concatenate(x) for x in zip(*held))
+        learnt = np.repeat(block["learnt"].to_numpy().astype(np.float64), self.sizes)
+        self.words, self.word_at = np.unique(word, return_inverse=True)
+        self.word_n = np.bincount(self.word_at, learnt, len(self.words)).astype(np.int64)
+        self.pairs, first, self.pair_at = np.unique(
+            pair_ids(context, word), return_index=True, return_inverse=True)
+        self.pair_n = np.bincount(self.pair_at, learnt, len(self.pairs)).astype(np.int64)
+        self.pair_word = self.word_at[first]
+        self.pair_context = np.searchsorted(self.words, context[first])
+
+
+def _count_pairs(n_blocks: int) -> Callable[[tuple, pa.Table], pa.Table]:
+    """The counts of a block, packed into one row for each of the parts in which pairs are merged."""
+    def run(key: tuple, block: pa.Table) -> pa.Table:
+        own = Block(block)
+        context = np.concatenate([np.full(len(own.words), ALONE), own.words[own.pair_context]])
+        word = np.concatenate([own.words, own.words[own.pair_word]])
+        n = np.concatenate([own.word_n, own.pair_n]).astype(np.int32)
+        part = (pair_ids(context, word) % np.uint64(n_blocks)).astype(np.int32)
+        order = np.lexsort((context, part))
+        parts, starts = np.unique(part[order], return_index=True)
+        packed = [[x.tobytes() for x in np.split(column[order], starts[1:])] for column in (context, word, n)]
+        return pa.table([pa.array(parts), pa.array(np.full(len(parts), key[0].as_py(), np.int32)),
+                         *[pa.array(x, pa.binary()) for x in packed]],
+                        names=["part", "block", "context", "word", "n"])
+    return run
+
+
+def _merge_pairs(blocks: pa.Table) -> pa.Table:
+    """Add up the counts of one part, and list the blocks that have to be told about each pair.
+
+    Rows without a word say how many distinct words follow ``context``, and those without a context
+    how many distinct words ``word`` follows.
+    """
+    context, word, n = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in blocks[name]])
+                        for name, kind in (("context", np.uint64), ("word", np.uint64), ("n", np.int32)))
+    block = np.repeat(blocks["block"].to_numpy(), [len(x.as_buffer()) // 4 for x in blocks["n"]])
+    ids = pair_ids(context, word)
+    order = np.argsort(ids, kind="stable")
+    ids, context, word, n, block = (x[order] for x in (ids, context, word, n, block))
+    first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    total = np.add.reduceat(n.astype(np.int64), first)
+    spread = np.repeat(total, np.diff(np.append(first, len(ids))))
+    told = (spread > 1) | ((spread == 1) & (n == 0))
+    n_told = np.add.reduceat(told.astype(np.int64), first)
+    ids, context, word = ids[first], context[first], word[first]
+    paired = (context != ALONE) & (total > 0)
+    (after, n_after), (before, n_before) = (np.unique(x[paired], return_counts=True) for x in (context, word))
+    kept = (n_told > 0) | ((context == ALONE) & (total > 0))
+
+    def column(own: np.ndarray | None, *more: np.ndarray | None) -> pa.Array:
+        sizes = (int(kept.sum()), len(after), len(before))
+        return pa.concat_arrays([pa.nulls(size, pa.int64()) if x is None else pa.array(x.view(np.int64))
+                                 for x, size in zip((own, *more), sizes)])
+
+    ends = np.append(0, np.cumsum(n_told[kept])).astype(np.int32)
+    lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(block[told]))
+    return pa.table([column(ids[kept], None, None), column(context[kept], after, None),
+                     column(word[kept], None, before), column(total[kept], n_after, n_before),
+                     pa.concat_arrays([lists, pa.nulls(len(after) + len(before), lists.type)])],
+                    names=["id", "context", "word", "n", "blocks"])
 
 
 def seat(counts: np.ndarray, new_table: np.ndarray, discount: float,
@@ -68,17 +133,17 @@ def seat(counts: np.ndarray, new_table: np.ndarray, discount: float,
 
 
 def parent_chance(word_tables, tables, discount):
-    """Probability of a word in the parent restaurant, for numbers, arrays or columns."""
+    """Probability of a word in the parent restaurant, for numbers or arrays."""
     return (word_tables - discount) / (STRENGTH + tables)
 
 
-def unseen_chance(tables: float, words: int, discount: float) -> float:
+def unseen_chance(tables, words: int, discount: float):
     """Probability that the parent restaurant gives to all words never seen."""
     return (STRENGTH + discount * words) / (STRENGTH + tables)
 
 
 def chance(n, tables, customers, context_tables, parent, discount):
-    """Probability of a word after a context, for numbers, arrays or columns.
+    """Probability of a word after a context, for numbers or arrays.
 
     ``n`` and ``tables`` belong to the pair, ``customers`` and ``context_tables`` to the context.
     """
@@ -86,34 +151,61 @@ def chance(n, tables, customers, context_tables, parent, discount):
         STRENGTH + customers)
 
 
-def _seat_pairs(discount: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _chains(batch: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
+    """The columns ``name0``, ``name1`` ... side by side."""
+    return np.stack([batch[f"{name}{k}"].to_numpy(zero_copy_only=False) for k in range(CHAINS)], 1)
+
+
+def _seat_pairs(discount: float, parent_discount: float, tables: np.ndarray
+                ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            random = np.random.default_rng(abs(batch["word"][0].as_py()) if batch.num_rows else 0)
-            n, weight = batch["n"].to_numpy(), batch["weight"].to_numpy()
-            tables = sum(seat(n, weight, discount, random) for _ in range(AVERAGED)) / AVERAGED
+            random = np.random.default_rng(abs(batch["id"][0].as_py()) if batch.num_rows else 0)
+            weight = (STRENGTH + discount * _chains(batch, "after")) * parent_chance(
+                _chains(batch, "before"), tables, parent_discount)
+            counts = np.repeat(batch["n"].to_numpy()[:, None], CHAINS, 1)
+            more = (seat(counts, weight, discount, random) - 1).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch["context"], batch["word"], batch["n"], pa.array(tables, pa.float64())],
-                ["context", "word", "n", "tables"])
+                [*[batch[c] for c in ("id", "context", "word", "n")], *[pa.array(x) for x in more.T.copy()]],
+                ["id", "context", "word", "n", *[f"more{k}" for k in range(CHAINS)]])
     return run
 
 
-def _score(n_train: int, n_words: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    def run(block: pa.Table, known: pa.Table) -> pa.Table:
-        ids = pair_ids(*(known[c].to_numpy().view(np.uint64) for c in ("context", "word")))
-        order = np.argsort(ids)
-        ids, counts = ids[order], known["word_n"].to_numpy()[order]
-        chances = np.log10(known["chance"].to_numpy()[order])
-        base = np.log10((counts + 1) / (n_train + n_words + 1))
-        rows = []
-        for words in word_hashes(utf8(block["text"].combine_chunks()), lower=True):
-            word, context = tokens(words)
-            place = np.searchsorted(ids, pair_ids(context, word))
-            rows.append((len(word), int((counts[place] > 0).sum()), float(base[place].sum()),
-                         float(chances[place].sum())))
-        sizes, seen, bases, scores = zip(*rows)
-        return pa.table([block["id"], pa.array(sizes, pa.int64()), pa.array(seen, pa.int64()),
-                         pa.array(np.full(len(rows), n_train)), pa.array(bases), pa.array(scores)],
+def _score(n_train: int, n_words: int, discount: float, parent_discount: float, tables: np.ndarray
+           ) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def run(block: pa.Table, told: pa.Table) -> pa.Table:
+        own = Block(block)
+        told = told.take(pa.array(np.argsort(told["id"].to_numpy().view(np.uint64))))
+        ids = told["id"].to_numpy().view(np.uint64)
+
+        def find(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Which of the wanted ids the block was told about, and in which rows."""
+            if not len(ids):
+                return np.zeros(len(wanted), bool), np.empty(0, np.int64)
+            at = np.minimum(np.searchsorted(ids, wanted), len(ids) - 1)
+            hit = ids[at] == wanted
+            return hit, at[hit]
+
+        # What the block was not told about is seen once, here, or never.
+        hit, at = find(pair_ids(np.full(len(own.words), ALONE), own.words))
+        n = own.word_n.copy()
+        n[hit] = told["n"].to_numpy()[at]
+        after, before = (np.repeat(own.word_n[:, None], CHAINS, 1).astype(np.float64) for _ in range(2))
+        after[hit], before[hit] = (_chains(told, name)[at] for name in ("after", "before"))
+        parent = np.where(n[:, None] > 0, parent_chance(before, tables, parent_discount),
+                          unseen_chance(tables, n_words, parent_discount))
+        hit, at = find(own.pairs)
+        pair_n, pair_tables = own.pair_n.copy(), own.pair_n.astype(np.float64)
+        pair_n[hit], pair_tables[hit] = told["n"].to_numpy()[at], told["tables"].to_numpy()[at]
+        # The mean over chains; a pair's own tables count linearly, so their mean will do.
+        chances = sum(chance(pair_n, pair_tables, n[own.pair_context], after[own.pair_context, k],
+                             parent[own.pair_word, k], discount) for k in range(CHAINS)) / CHAINS
+        base = np.log10((n + 1) / (n_train + n_words + 1))
+        starts = np.cumsum(own.sizes) - own.sizes
+        sums = [np.add.reduceat(x, starts) for x in (
+            (n > 0).astype(np.int64)[own.word_at], base[own.word_at], np.log10(chances)[own.pair_at])]
+        return pa.table([block["id"], pa.array(own.sizes.astype(np.int64)), pa.array(sums[0]),
+                         pa.array(np.full(len(own.sizes), n_train)), pa.array(sums[1]), pa.array(sums[2])],
                         names=["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
     return run
 
@@ -130,44 +222,48 @@ def score_texts(docs: DataFrame, learnt_col: str, id_col: str = "doc_id",
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"),
                         F.coalesce(docs[learnt_col], F.lit(False)).alias("learnt"))
-    chars = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(chars // BLOCK_CHARS + 1)
-                                              ).cast("int"))
-    asked = stored(blocks.groupBy("block").applyInArrow(
-        _count_pairs, "block int, context long, word long, n long"), "asked-pairs")
-    seated = stored(asked.where("n > 0").groupBy("context", "word").agg(
-        F.sum("n").alias("n"), F.lit(1.0).alias("tables")), "pairs")
-    once, twice = seated.agg(F.expr("count_if(n = 1)"), F.expr("count_if(n = 2)")).first()
+    n_blocks = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int"))
+    counted = stored(blocks.groupBy("block").applyInArrow(
+        _count_pairs(n_blocks), "part int, block int, context binary, word binary, n binary").groupBy("part")
+        .applyInArrow(_merge_pairs, "id long, context long, word long, n long, blocks array<int>"), "counted-pairs")
+
+    chains = range(CHAINS)
+    single = counted.where((F.col("context") == int(ALONE)) & F.col("id").isNotNull())
+    pairs = counted.where((F.col("context") != int(ALONE)) & F.col("id").isNotNull())
+    often = pairs.where("n > 1").select("id", "context", "word", "n")
+    follow = counted.where("word is null").groupBy(F.col("context").alias("word")).agg(F.sum("n").alias("after"))
+    lead = counted.where("context is null").groupBy("word").agg(F.sum("n").alias("before"))
+    distinct = stored(single.where("n > 0").select("word", "n").join(follow, "word").join(lead, "word"), "words")
+    n_words, n_train, n_pairs, alone, paired = (x or 0 for x in distinct.agg(
+        F.count("*"), F.sum("n"), F.sum("before"), F.expr("count_if(before = 1)"),
+        F.expr("count_if(before = 2)")).first())
+    n_often, twice = often.agg(F.count("*"), F.expr("count_if(n = 2)")).first()
+    once = n_pairs - n_often
     discount = (once + 1) / (once + 2 * twice + 2)
-
-    def restaurants(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return (pairs.groupBy("context").agg(F.sum("n").alias("customers"),
-                                             F.sum("tables").alias("context_tables")),
-                stored(pairs.groupBy("word").agg(F.sum("n").alias("word_n"),
-                                                 F.sum("tables").alias("word_tables")), "words"))
-
-    contexts, words = restaurants(seated)
-    alone, paired, n_words, n_train, tables = (x or 0 for x in words.agg(
-        F.expr("count_if(word_tables = 1)"), F.expr("count_if(word_tables = 2)"), F.count("*"), F.sum("word_n"),
-        F.sum("word_tables")).first())
     parent_discount = (alone + 1) / (alone + 2 * paired + 2)
+
+    words = distinct.select("word", "n", *[F.col(c).alias(f"{c}{k}") for c in ("after", "before") for k in chains])
+    tables = np.full(CHAINS, float(n_pairs))
     for _ in range(ROUNDS):
-        weight = (STRENGTH + discount * F.col("context_tables")) * parent_chance(
-            F.col("word_tables"), tables, parent_discount)
-        seated = stored(seated.join(contexts, "context").join(words, "word").select(
-            "context", "word", "n", weight.alias("weight")).mapInArrow(
-            _seat_pairs(discount), "context long, word long, n long, tables double"), "pairs")
-        contexts, words = restaurants(seated)
-        tables = words.agg(F.sum("word_tables")).first()[0] or 0
-
-    known = asked.select("block", "context", "word").join(seated, ["context", "word"], "left").join(
-        contexts, "context", "left").join(words, "word", "left").fillna(0)
-    parent = F.when(F.col("word_n") > 0, parent_chance(F.col("word_tables"), tables, parent_discount)
-                    ).otherwise(unseen_chance(tables, n_words, parent_discount))
-    answers = known.select("block", "context", "word", "word_n", chance(
-        *[F.col(c) for c in ("n", "tables", "customers", "context_tables")], parent, discount
-    ).alias("chance"))
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _score(int(n_train), n_words),
+        contexts = words.select(F.col("word").alias("context"), *[f"after{k}" for k in chains])
+        seated = stored(often.join(contexts, "context").join(words.drop("n", *contexts.columns), "word").mapInArrow(
+            _seat_pairs(discount, parent_discount, tables),
+            "id long, context long, word long, n long, " + ", ".join(f"more{k} long" for k in chains)), "seated-pairs")
+        more = [seated.groupBy(F.col(by).alias("word")).agg(*[F.sum(f"more{k}").alias(f"{name}_{k}") for k in chains])
+                for by, name in (("context", "after"), ("word", "before"))]
+        words = stored(distinct.join(more[0], "word", "left").join(more[1], "word", "left").select(
+            "word", "n", *[(F.col(c) + F.coalesce(f"{c}_{k}", F.lit(0))).alias(f"{c}{k}")
+                           for c in ("after", "before") for k in chains]), "words")
+        tables = np.array([x or 0 for x in words.agg(*[F.sum(f"before{k}") for k in chains]).first()], np.float64)
+
+    mean_tables = sum((F.col(f"more{k}") for k in chains), F.lit(0)) / CHAINS + 1
+    told = pairs.select("id", "n", F.explode("blocks").alias("block")).join(
+        seated.select("id", mean_tables.alias("tables")), "id", "left").select(
+        "block", "id", "n", F.coalesce("tables", F.lit(1.0)).alias("tables")).unionByName(
+        single.select("id", "word", F.explode("blocks").alias("block")).join(words, "word").drop("word"),
+        allowMissingColumns=True)
+    return blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(
+        _score(int(n_train), n_words, discount, parent_discount, tables),
         f"id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, "
         "score double").withColumnRenamed("id", id_col)

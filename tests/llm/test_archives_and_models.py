@@ -141,3 +141,14 @@ def test_words_in_their_usual_order_score_higher(spark):
     found = {r.doc_id: r for r in score_texts(docs, "learnt").collect()}
     assert math.isclose(found[100].base_score, found[101].base_score)
     assert found[100].score > found[101].score + 5
+
+
+def test_scores_do_not_depend_on_the_blocks(spark, monkeypatch):
+    docs = frame(spark, invented_texts(n=200)).withColumn("learnt", F.col("doc_id") % 5 != 0)
+    whole = {r.doc_id: r for r in score_texts(docs, "learnt").collect()}
+    monkeypatch.setattr("pantry.llm.language_model.BLOCK_CHARS", 3_000)
+    parts = {r.doc_id: r for r in score_texts(docs, "learnt").collect()}
+    assert parts.keys() == whole.keys()
+    for i, r in parts.items():
+        assert r[1:4] == whole[i][1:4] and math.isclose(r.base_score, whole[i].base_score, rel_tol=1e-9)
+        assert math.isclose(r.score, whole[i].score, rel_tol=0.02)
