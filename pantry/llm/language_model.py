@@ -21,10 +21,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pantry.llm.components import stored
+from pantry.llm.components import discard, stored
 from pantry.llm.words import mix, utf8, word_hashes
 
 BLOCK_CHARS = 16_000_000
@@ -33,6 +34,7 @@ ROUNDS, CHAINS = 2, 3
 STRENGTH = 1.0
 #: The context under which single words are counted.
 ALONE = np.uint64(0)
+PAIR = ["id", "context", "word", "n", "blocks"]
 #: The token that closes a text, and what the first word of a text follows.
 END = np.uint64(1)
 
@@ -166,8 +168,25 @@ def _seat_pairs(discount: float, parent_discount: float, tables: np.ndarray
             counts = np.repeat(batch["n"].to_numpy()[:, None], CHAINS, 1)
             more = (seat(counts, weight, discount, random) - 1).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [*[batch[c] for c in ("id", "context", "word", "n")], *[pa.array(x) for x in more.T.copy()]],
-                ["id", "context", "word", "n", *[f"more{k}" for k in range(CHAINS)]])
+                [*[batch[c] for c in PAIR], *[pa.array(x) for x in more.T.copy()]],
+                [*PAIR, *[f"more{k}" for k in range(CHAINS)]])
+    return run
+
+
+def _tell_blocks(alone: bool, values: Callable[[pa.RecordBatch], np.ndarray]
+                 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pack ids and their values into one row for each block that has to be told."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = pc.list_flatten(batch["blocks"]).to_numpy()
+            order = np.argsort(block, kind="stable")
+            row = pc.list_parent_indices(batch["blocks"]).to_numpy()[order]
+            blocks, starts = np.unique(block[order], return_index=True)
+            packed = [pa.array([x.tobytes() for x in np.split(column[row], starts[1:])][:len(blocks)], pa.binary())
+                      for column in (batch["id"].to_numpy(), values(batch))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(blocks, pa.int32()), pa.array(np.full(len(blocks), alone)), *packed],
+                ["block", "alone", "ids", "values"])
     return run
 
 
@@ -175,30 +194,28 @@ def _score(n_train: int, n_words: int, discount: float, parent_discount: float,
            ) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def run(block: pa.Table, told: pa.Table) -> pa.Table:
         own = Block(block)
-        told = told.take(pa.array(np.argsort(told["id"].to_numpy().view(np.uint64))))
-        ids = told["id"].to_numpy().view(np.uint64)
 
-        def find(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            """Which of the wanted ids the block was told about, and in which rows."""
-            if not len(ids):
-                return np.zeros(len(wanted), bool), np.empty(0, np.int64)
-            at = np.minimum(np.searchsorted(ids, wanted), len(ids) - 1)
-            hit = ids[at] == wanted
-            return hit, at[hit]
+        def find(alone: bool, held: np.ndarray, kind: type, width: int) -> tuple[np.ndarray, np.ndarray]:
+            """The places in ``held`` of the ids that the block was told about, and their values."""
+            rows = told.filter(pc.equal(told["alone"], alone))
+            ids, values = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in (
+                ("ids", np.uint64), ("values", kind)))
+            order = np.argsort(ids)
+            at = np.searchsorted(held, ids[order])
+            return at, values.reshape(-1, width)[order]
 
         # What the block was not told about is seen once, here, or never.
-        hit, at = find(pair_ids(np.full(len(own.words), ALONE), own.words))
-        n = own.word_n.copy()
-        n[hit] = told["n"].to_numpy()[at]
-        after, before = (np.repeat(own.word_n[:, None], CHAINS, 1).astype(np.float64) for _ in range(2))
-        after[hit], before[hit] = (_chains(told, name)[at] for name in ("after", "before"))
+        totals = np.repeat(own.word_n[:, None], 1 + 2 * CHAINS, 1)
+        at, values = find(True, own.words, np.int64, 1 + 2 * CHAINS)
+        totals[at] = values
+        n, after, before = totals[:, 0], totals[:, 1:1 + CHAINS], totals[:, 1 + CHAINS:]
         parent = np.where(n[:, None] > 0, parent_chance(before, tables, parent_discount),
                           unseen_chance(tables, n_words, parent_discount))
-        hit, at = find(own.pairs)
-        pair_n, pair_tables = own.pair_n.copy(), own.pair_n.astype(np.float64)
-        pair_n[hit], pair_tables[hit] = told["n"].to_numpy()[at], told["tables"].to_numpy()[at]
+        seated = own.pair_n * (1 - discount)
+        at, values = find(False, own.pairs, np.float32, 1)
+        seated[at] = values[:, 0]
         # The mean over chains; a pair's own tables count linearly, so their mean will do.
-        chances = sum(chance(pair_n, pair_tables, n[own.pair_context], after[own.pair_context, k],
+        chances = sum(chance(seated, 0, n[own.pair_context], after[own.pair_context, k],
                              parent[own.pair_word, k], discount) for k in range(CHAINS)) / CHAINS
         base = np.log10((n + 1) / (n_train + n_words + 1))
         starts = np.cumsum(own.sizes) - own.sizes
@@ -229,40 +246,52 @@ def score_texts(docs: DataFrame, learnt_col: str, id_col: str = "doc_id",
         .applyInArrow(_merge_pairs, "id long, context long, word long, n long, blocks array<int>"), "counted-pairs")
 
     chains = range(CHAINS)
-    single = counted.where((F.col("context") == int(ALONE)) & F.col("id").isNotNull())
-    pairs = counted.where((F.col("context") != int(ALONE)) & F.col("id").isNotNull())
-    often = pairs.where("n > 1").select("id", "context", "word", "n")
+    found = counted.where("id is not null")
+    single, pairs = found.where(F.col("context") == int(ALONE)), found.where(F.col("context") != int(ALONE))
     follow = counted.where("word is null").groupBy(F.col("context").alias("word")).agg(F.sum("n").alias("after"))
     lead = counted.where("context is null").groupBy("word").agg(F.sum("n").alias("before"))
-    distinct = stored(single.where("n > 0").select("word", "n").join(follow, "word").join(lead, "word"), "words")
+    distinct = stored(single.where("n > 0").select("word", "n", "blocks").join(follow, "word").join(lead, "word"),
+                      "distinct-words")
     n_words, n_train, n_pairs, alone, paired = (x or 0 for x in distinct.agg(
         F.count("*"), F.sum("n"), F.sum("before"), F.expr("count_if(before = 1)"),
         F.expr("count_if(before = 2)")).first())
-    n_often, twice = often.agg(F.count("*"), F.expr("count_if(n = 2)")).first()
+    n_often, twice = pairs.agg(F.expr("count_if(n > 1)"), F.expr("count_if(n = 2)")).first()
     once = n_pairs - n_often
     discount = (once + 1) / (once + 2 * twice + 2)
     parent_discount = (alone + 1) / (alone + 2 * paired + 2)
 
-    words = distinct.select("word", "n", *[F.col(c).alias(f"{c}{k}") for c in ("after", "before") for k in chains])
-    tables = np.full(CHAINS, float(n_pairs))
+    names = [f"{c}{k}" for c in ("after", "before") for k in chains]
+    words = distinct.select("word", *[F.col(name[:-1]).alias(name) for name in names])
+    tables, seated, former = np.full(CHAINS, float(n_pairs)), pairs, [counted]
     for _ in range(ROUNDS):
-        contexts = words.select(F.col("word").alias("context"), *[f"after{k}" for k in chains])
-        seated = stored(often.join(contexts, "context").join(words.drop("n", *contexts.columns), "word").mapInArrow(
+        contexts = words.select(F.col("word").alias("context"), *names[:CHAINS])
+        seated = stored(seated.select(*PAIR).join(contexts, "context").join(
+            words.select("word", *names[CHAINS:]), "word").mapInArrow(
             _seat_pairs(discount, parent_discount, tables),
-            "id long, context long, word long, n long, " + ", ".join(f"more{k} long" for k in chains)), "seated-pairs")
-        more = [seated.groupBy(F.col(by).alias("word")).agg(*[F.sum(f"more{k}").alias(f"{name}_{k}") for k in chains])
-                for by, name in (("context", "after"), ("word", "before"))]
+            "id long, context long, word long, n long, blocks array<int>, "
+            + ", ".join(f"more{k} long" for k in chains)), "seated-pairs")
+        discard(*former)
+        more = [seated.where("n > 1").groupBy(F.col(by).alias("word")).agg(
+            *[F.sum(f"more{k}").alias(f"{name}_{k}") for k in chains])
+            for by, name in (("context", "after"), ("word", "before"))]
         words = stored(distinct.join(more[0], "word", "left").join(more[1], "word", "left").select(
-            "word", "n", *[(F.col(c) + F.coalesce(f"{c}_{k}", F.lit(0))).alias(f"{c}{k}")
-                           for c in ("after", "before") for k in chains]), "words")
+            "word", "n", "blocks", *[(F.col(name[:-1]) + F.coalesce(f"{name[:-1]}_{name[-1]}", F.lit(0))).alias(name)
+                                     for name in names]), "words")
+        former = [seated, words]
         tables = np.array([x or 0 for x in words.agg(*[F.sum(f"before{k}") for k in chains]).first()], np.float64)
+    discard(distinct)
+
+    def taken(batch: pa.RecordBatch) -> np.ndarray:
+        """The customers of a pair less the discount of its tables."""
+        return (batch["n"].to_numpy() - discount * (1 + _chains(batch, "more").mean(1))).astype(np.float32)
+
+    def totals(batch: pa.RecordBatch) -> np.ndarray:
+        return np.stack([batch[name].to_numpy() for name in ("n", *names)], 1)
 
-    mean_tables = sum((F.col(f"more{k}") for k in chains), F.lit(0)) / CHAINS + 1
-    told = pairs.select("id", "n", F.explode("blocks").alias("block")).join(
-        seated.select("id", mean_tables.alias("tables")), "id", "left").select(
-        "block", "id", "n", F.coalesce("tables", F.lit(1.0)).alias("tables")).unionByName(
-        single.select("id", "word", F.explode("blocks").alias("block")).join(words, "word").drop("word"),
-        allowMissingColumns=True)
+    packed = "block int, alone boolean, ids binary, values binary"
+    told = seated.drop("context", "word").mapInArrow(_tell_blocks(False, taken), packed).union(
+        words.where(F.size("blocks") > 0).withColumn("id", F.col("word")).mapInArrow(
+            _tell_blocks(True, totals), packed))
     return blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(
         _score(int(n_train), n_words, discount, parent_discount, tables),
         f"id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, "

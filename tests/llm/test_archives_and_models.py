@@ -151,4 +151,5 @@ def test_scores_do_not_depend_on_the_blocks(spark, monkeypatch):
     assert parts.keys() == whole.keys()
     for i, r in parts.items():
         assert r[1:4] == whole[i][1:4] and math.isclose(r.base_score, whole[i].base_score, rel_tol=1e-9)
-        assert math.isclose(r.score, whole[i].score, rel_tol=0.02)
+        assert abs(r.score - whole[i].score) < 0.1 * r.n_tokens  # seatings are drawn anew
+    assert math.isclose(sum(r.score for r in parts.values()), sum(r.score for r in whole.values()), rel_tol=0.01)
