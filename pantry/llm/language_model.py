@@ -48,6 +48,16 @@ def pair_ids(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(context) + word
 
 
+def distinct(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ids in order, where one of each stands, and the place of every id among them."""
+    order = np.argsort(ids)
+    new = np.append(True, ids[order[1:]] != ids[order[:-1]])
+    place = np.empty(len(ids), np.int64)
+    place[order] = np.cumsum(new) - 1
+    first = order[new]
+    return ids[first], first, place
+
+
 class Block:
     """The distinct words and pairs of a block of texts, and how often its training texts have them."""
 
@@ -56,13 +66,15 @@ class Block:
         self.sizes = np.array([len(word) for word, _ in held])
         word, context = (np.concatenate(x) for x in zip(*held))
         learnt = np.repeat(block["learnt"].to_numpy().astype(np.float64), self.sizes)
-        self.words, self.word_at = np.unique(word, return_inverse=True)
+        self.words, _, self.word_at = distinct(word)
         self.word_n = np.bincount(self.word_at, learnt, len(self.words)).astype(np.int64)
-        self.pairs, first, self.pair_at = np.unique(
-            pair_ids(context, word), return_index=True, return_inverse=True)
+        self.pairs, first, self.pair_at = distinct(pair_ids(context, word))
         self.pair_n = np.bincount(self.pair_at, learnt, len(self.pairs)).astype(np.int64)
         self.pair_word = self.word_at[first]
-        self.pair_context = np.searchsorted(self.words, context[first])
+        starts = np.cumsum(self.sizes) - self.sizes
+        context_at = np.append(0, self.word_at[:-1])
+        context_at[starts] = np.searchsorted(self.words, END)
+        self.pair_context = context_at[first]
 
 
 def _count_pairs(n_blocks: int) -> Callable[[tuple, pa.Table], pa.Table]:
@@ -72,9 +84,12 @@ def _count_pairs(n_blocks: int) -> Callable[[tuple, pa.Table], pa.Table]:
         context = np.concatenate([np.full(len(own.words), ALONE), own.words[own.pair_context]])
         word = np.concatenate([own.words, own.words[own.pair_word]])
         n = np.concatenate([own.word_n, own.pair_n]).astype(np.int32)
-        part = (pair_ids(context, word) % np.uint64(n_blocks)).astype(np.int32)
-        order = np.lexsort((context, part))
-        parts, starts = np.unique(part[order], return_index=True)
+        part = pair_ids(context, word) % np.uint64(n_blocks)
+        # Equal contexts stand together, as they then take little room.
+        order = np.argsort((part << np.uint64(40)) | (context >> np.uint64(24)))
+        part = part[order].astype(np.int32)
+        starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+        parts = part[starts]
         packed = [[x.tobytes() for x in np.split(column[order], starts[1:])] for column in (context, word, n)]
         return pa.table([pa.array(parts), pa.array(np.full(len(parts), key[0].as_py(), np.int32)),
                          *[pa.array(x, pa.binary()) for x in packed]],
@@ -92,7 +107,7 @@ def _merge_pairs(blocks: pa.Table) -> pa.Table:
                         for name, kind in (("context", np.uint64), ("word", np.uint64), ("n", np.int32)))
     block = np.repeat(blocks["block"].to_numpy(), [len(x.as_buffer()) // 4 for x in blocks["n"]])
     ids = pair_ids(context, word)
-    order = np.argsort(ids, kind="stable")
+    order = np.argsort(ids)
     ids, context, word, n, block = (x[order] for x in (ids, context, word, n, block))
     first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
     total = np.add.reduceat(n.astype(np.int64), first)
