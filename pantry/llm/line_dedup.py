@@ -88,6 +88,13 @@ def _word_keys(line: Column) -> Column:
     return F.element_at(F.transform(F.array(_words(line)), keys), 1)
 
 
+def _word_parities(line: Column) -> Column:
+    """64 bits that say whether an odd number of words fell on each; an edit turns two at most."""
+    bits = F.transform(_words(line), lambda w: F.call_function(
+        "shiftleft", F.lit(1).cast("long"), F.xxhash64(w).bitwiseAND(63).cast("int")))
+    return F.aggregate(bits, F.lit(0).cast("long"), lambda all_bits, bit: all_bits.bitwiseXOR(bit))
+
+
 def _word_codes(line: Column, seed: int) -> Column:
     """One character for each word, so that edits of words can be counted as those of characters."""
     codes = F.transform(_words(line), lambda w: F.hex(
@@ -124,13 +131,18 @@ def _near_copies(each: DataFrame, lines: DataFrame, own: list[int], max_edits: i
         return F.least(way, 0x10000 - way)
 
     apart = sum((distance(i) for i in range(len(COUNTED))), F.lit(0))
-    runs = each.select("line_id", "doc_id", _word_keys(F.col("line")).alias("keys")).join(
+    words, carried = F.size(_words(F.col("line"))), ["line_id", "doc_id", "parities", "allowed"]
+    runs = each.where(words >= WORD_EDITS[1] - 1).select(
+        "line_id", "doc_id", _word_parities(F.col("line")).alias("parities"), _allowed(words).alias("allowed"),
+        _word_keys(F.col("line")).alias("keys")).join(
         lines.select("line_id", "doc_id"), ["line_id", "doc_id"], "left_semi")
-    by_word = stored(runs.select("line_id", "doc_id", F.explode(F.concat(*[
+    by_word = stored(runs.select(*carried, F.explode(F.concat(*[
         F.transform(f"keys.{kind}", lambda key: F.struct(key.alias("key"), F.lit(kind == "own").alias("own")))
-        for kind in ("own", "probes")])).alias("k")).select("k.*", "line_id", "doc_id"), "word-keys")
+        for kind in ("own", "probes")])).alias("k")).select("k.*", *carried), "word-keys")
+    turned = F.bit_count(F.col("a.parities").bitwiseXOR(F.col("b.parities")))
     word_pairs = by_word.alias("a").join(by_word.where("own").alias("b"), (
-        F.col("a.key") == F.col("b.key")) & (F.col("a.line_id") != F.col("b.line_id")))
+        F.col("a.key") == F.col("b.key")) & (F.col("a.line_id") != F.col("b.line_id"))
+        & (turned <= 2 * F.greatest("a.allowed", "b.allowed")))
     char_pairs = keyed(keys).alias("a").join(
         keyed([keys[i] for i in own]).alias("b"), (F.col("a.key") == F.col("b.key"))
         & (F.col("a.line_id") != F.col("b.line_id")) & (apart <= 2 * max_edits))
