@@ -24,6 +24,8 @@ MIN_CHARS = 20
 WORD_EDITS = {1: 12, 2: 64, 3: 256}
 #: Letters counted to rule out pairs: an edit changes these counts by two in total at most.
 COUNTED = ("e", "n", "a", "t")
+#: Sketches of a line's words that rule out pairs in the same way.
+SKETCHES = 3
 
 
 def _places(max_edits: int) -> list[tuple[int, int, int]]:
@@ -89,10 +91,17 @@ def _word_keys(line: Column) -> Column:
 
 
 def _word_parities(line: Column) -> Column:
-    """64 bits that say whether an odd number of words fell on each; an edit turns two at most."""
-    bits = F.transform(_words(line), lambda w: F.call_function(
-        "shiftleft", F.lit(1).cast("long"), F.xxhash64(w).bitwiseAND(63).cast("int")))
-    return F.aggregate(bits, F.lit(0).cast("long"), lambda all_bits, bit: all_bits.bitwiseXOR(bit))
+    """``SKETCHES`` times 64 bits that say whether an odd number of words fell on each.
+
+    A changed word turns two bits of each sketch at most.  Words that fall on the same bit hide a
+    change, which rarely happens in all sketches.
+    """
+    def sketch(hashes: Column, i: int) -> Column:
+        return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(F.call_function(
+            "shiftleft", F.lit(1).cast("long"), F.shiftright(h, 6 * i).bitwiseAND(63).cast("int"))))
+    hashes = F.array(F.transform(_words(line), lambda word: F.xxhash64(word)))
+    return F.element_at(F.transform(hashes, lambda h: F.struct(
+        *[sketch(h, i).alias(f"s{i}") for i in range(SKETCHES)])), 1)
 
 
 def _word_codes(line: Column, seed: int) -> Column:
@@ -139,7 +148,8 @@ def _near_copies(each: DataFrame, lines: DataFrame, own: list[int], max_edits: i
     by_word = stored(runs.select(*carried, F.explode(F.concat(*[
         F.transform(f"keys.{kind}", lambda key: F.struct(key.alias("key"), F.lit(kind == "own").alias("own")))
         for kind in ("own", "probes")])).alias("k")).select("k.*", *carried), "word-keys")
-    turned = F.bit_count(F.col("a.parities").bitwiseXOR(F.col("b.parities")))
+    turned = F.greatest(*[F.bit_count(F.col(f"a.parities.s{i}").bitwiseXOR(F.col(f"b.parities.s{i}")))
+                          for i in range(SKETCHES)])
     word_pairs = by_word.alias("a").join(by_word.where("own").alias("b"), (
         F.col("a.key") == F.col("b.key")) & (F.col("a.line_id") != F.col("b.line_id"))
         & (turned <= 2 * F.greatest("a.allowed", "b.allowed")))
