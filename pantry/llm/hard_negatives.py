@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pantry.operators.blocks import add_best
 from pantry.operators.topk import top_k
 
 ANCHOR_BLOCK = 65_536
@@ -73,16 +74,6 @@ def walk_shared_lists(anchors: np.ndarray, rows: np.ndarray,
             visit(members, part, np.rint(anchors[members] @ rows[part].T).astype(np.int64))
 
 
-def add_best(best: np.ndarray, owner: np.ndarray, key: np.ndarray) -> None:
-    """Merge keys into the descending lists of their owners, the rows of ``best``."""
-    touched, width = np.unique(owner), best.shape[1]
-    owners = np.concatenate([np.repeat(touched, width), owner])
-    keys = np.concatenate([best[touched].ravel(), key])
-    order = np.lexsort((-keys, owners))
-    first = np.searchsorted(owners[order], touched)
-    best[touched] = keys[order][first[:, None] + np.arange(width)]
-
-
 def _vectors(anchors: pa.Table, rows: pa.Table) -> Iterator[np.ndarray]:
     """Both sides' vectors; shorter ones end in zeros."""
     columns = [t["vector"].combine_chunks() for t in (anchors, rows)]
