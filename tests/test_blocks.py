@@ -7,6 +7,7 @@ import random
 import pytest
 
 from pantry.operators import blocks
+from pantry.operators.search import fulltext_search
 from pantry.operators.similarity import similar_products
 
 
@@ -39,3 +40,9 @@ def test_similar_products_make_no_row_for_each_pair(spark, sf001):
     catalog = spark.read.parquet(f"{sf001}/food_catalog.parquet")
     requests = spark.read.parquet(f"{sf001}/anchor_requests.parquet")
     assert "FlatMapCoGroups" in _joined_rows(similar_products(catalog, requests))
+
+
+def test_fulltext_search_makes_no_row_for_each_pair(spark, sf001):
+    catalog = spark.read.parquet(f"{sf001}/food_catalog.parquet")
+    searches = spark.read.parquet(f"{sf001}/search_log.parquet")
+    assert "FlatMapCoGroups" in _joined_rows(fulltext_search(catalog, searches))
