@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from pantry.operators import blocks
+from pantry.operators import blocks, vectors
 from pantry.operators.search import fulltext_search
 from pantry.operators.similarity import similar_products
 
@@ -46,3 +46,11 @@ def test_fulltext_search_makes_no_row_for_each_pair(spark, sf001):
     catalog = spark.read.parquet(f"{sf001}/food_catalog.parquet")
     searches = spark.read.parquet(f"{sf001}/search_log.parquet")
     assert "FlatMapCoGroups" in _joined_rows(fulltext_search(catalog, searches))
+
+
+def test_tasks_for_ngrams_follow_the_catalogue(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "PART_PRODUCTS", 10)
+    catalog = spark.createDataFrame([(str(i), "oat bar", "oats, honey", "snacks", "none") for i in range(30)],
+                                    "code string, product_name string, ingredients_text string, categories string, brands string")
+    plan = vectors.tfidf_ngrams(catalog)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [code" in plan and "], 4" in plan
