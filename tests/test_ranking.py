@@ -41,7 +41,7 @@ def test_best_products_equal_brute_force(spark, monkeypatch):
     assert got == want
 
 
-@pytest.mark.parametrize("name", ["keyword_search", "recipe_recommend"])
+@pytest.mark.parametrize("name", ["keyword_search", "recipe_recommend", "ingredient_recommend"])
 def test_searches_make_no_row_for_each_match(spark, sf001, name):
     plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "FlatMapCoGroups" in plan
