@@ -41,7 +41,8 @@ def test_best_products_equal_brute_force(spark, monkeypatch):
     assert got == want
 
 
-@pytest.mark.parametrize("name", ["keyword_search", "recipe_recommend", "ingredient_recommend", "recipe_recommend_weighted"])
+@pytest.mark.parametrize("name", ["keyword_search", "recipe_recommend", "ingredient_recommend",
+                                  "recipe_recommend_weighted", "advanced_search"])
 def test_searches_make_no_row_for_each_match(spark, sf001, name):
     plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "FlatMapCoGroups" in plan
