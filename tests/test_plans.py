@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from pantry.operators.vectors import tfidf_ngrams
 from pantry.plans import jobs
 
 REQUEST_JOBS = ["keyword_search", "weighted_search", "recipe_recommend", "browse_country",
@@ -29,3 +30,8 @@ def test_bounds_reach_the_scan(spark, sf001, capsys):
     plan = capsys.readouterr().out
     assert "LessThanOrEqual(energy_100g,1000.0)" in plan
     assert "ingredients_text" not in plan
+
+
+def test_words_of_the_catalogue_are_extracted_once(spark, sf001):
+    plan = _plan(tfidf_ngrams(spark.read.parquet(f"{sf001}/food_catalog.parquet")))
+    assert "regexp_extract_all" not in plan
