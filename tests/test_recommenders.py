@@ -129,3 +129,16 @@ def test_approx_text_nutrition_recall(spark, tables):
     assert np.allclose(both["score"], both["score_x"])
     assert approx.groupby("request_id").size().to_dict() == \
         exact.groupby("request_id").size().to_dict()
+
+
+def test_dispatch_shares_vectors_and_stores_each_answer(spark, sf001, monkeypatch):
+    made = []
+    for name in ("tfidf", "combined_rows"):
+        for module in (NB, SM):
+            whole = getattr(module, name)
+            monkeypatch.setattr(module, name, lambda *a, _f=whole, _n=name: made.append(_n) or _f(*a))
+    catalog = spark.read.parquet(f"{sf001}/food_catalog.parquet")
+    requests = spark.read.parquet(f"{sf001}/anchor_requests.parquet")
+    plan = NB.anchor_dispatch(catalog, requests)._jdf.queryExecution().executedPlan().toString()
+    assert sorted(made) == ["combined_rows", "tfidf"]
+    assert "Exchange" not in plan
