@@ -54,3 +54,22 @@ def test_tasks_for_ngrams_follow_the_catalogue(spark, monkeypatch):
                                     "code string, product_name string, ingredients_text string, categories string, brands string")
     plan = vectors.tfidf_ngrams(catalog)._jdf.queryExecution().optimizedPlan().toString()
     assert "RepartitionByExpression [code" in plan and "], 4" in plan
+
+
+def test_few_requests_are_spread_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "LEAST_ITEMS", 10)
+    items = spark.createDataFrame([(f"p{i:03}", 1.0, [("oats", 1.0 + i % 7)]) for i in range(100)],
+                                  "code string, norm double, vector array<struct<term: string, weight: double>>")
+    asking = items.where("code = 'p005'").withColumnRenamed("code", "request")
+    found = blocks.best_matches(asking, items, 3)
+    assert "item_block" in _joined_rows(found) and "], 44" in _joined_rows(found)
+    assert [(r.code, r.score) for r in found.orderBy("rank").collect()] == [("p006", 42.0), ("p013", 42.0), ("p020", 42.0)]
+
+
+def test_scores_that_short_floats_confuse_keep_their_order(spark):
+    weights = [1.0, 1.0 - 2e-6, 1.0 + 2e-6, 1.0 - 1e-6, 1.0 + 1e-6] * 20
+    items = spark.createDataFrame([(f"p{i:03}", 1.0, [("oats", w)]) for i, w in enumerate(weights)],
+                                  "code string, norm double, vector array<struct<term: string, weight: double>>")
+    asking = spark.createDataFrame([("a", 1.0, [("oats", 1.0)])], items.withColumnRenamed("code", "request").schema)
+    got = [r.code for r in blocks.best_matches(asking, items, 30).orderBy("rank").collect()]
+    assert got == [f"p{i:03}" for i in sorted(range(100), key=lambda i: (-weights[i], i))[:30]]
