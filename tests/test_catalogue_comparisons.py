@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from collections import Counter
@@ -13,6 +14,7 @@ from pantry.operators.associations import ingredient_associations
 from pantry.operators.features import ingredient_table
 from pantry.operators.recipe_groups import same_recipe_groups
 from pantry.operators.standing import counts_below
+from pantry.session import work_path
 from pantry.sources.catalog import read_table
 
 
@@ -95,3 +97,14 @@ def test_running_sums_go_on_across_ranges(spark):
 def test_empty_catalogue(spark, sf001):
     catalog = read_table(spark, sf001, "food_catalog").where("false")
     assert same_recipe_groups(catalog).isEmpty() and ingredient_associations(catalog).isEmpty()
+
+
+def test_recipe_groups_keep_no_table_that_nothing_reads(spark):
+    held = os.path.dirname(work_path(spark, "any"))
+    before = set(os.listdir(held)) if os.path.isdir(held) else set()
+    table = spark.createDataFrame([("1", "oat milk salt sugar honey"), ("2", "oat milk salt sugar honey nuts"),
+                                   ("3", "rice")], "code string, ingredients_text string")
+    found = same_recipe_groups(table)
+    left = {name.rsplit("-", 1)[0] for name in set(os.listdir(held)) - before}
+    assert not left & {"edges", "labelled-keys", "recipe-centres", "recipe-keys", "recipe-lists"}
+    assert {(r.code, r.group_code, r.group_size) for r in found.collect()} == {("1", "1", 2), ("2", "1", 2)}
